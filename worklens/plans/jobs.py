@@ -14,9 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from worklens.model import AS_OF
-from worklens.operators import listings, reports
-from worklens.session import use_utc
-from worklens.sources.snapshot import read_snapshot, read_tasks, read_users
+from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports
+from worklens.sources import logs
+from worklens.session import new_run_dir, use_utc
+from worklens.sources.snapshot import read_raw, read_snapshot, read_tasks, read_users, write_snapshot
 
 
 def _snapshot(spark: SparkSession, folder: str):
@@ -182,3 +183,226 @@ def task_dates_display(spark: SparkSession, folder: str) -> DataFrame:
 def escape_task_text(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return listings.escape_task_text(read_tasks(spark, folder))
+
+
+# ---------------------------------------------------------------- validation, access, integrity
+
+
+def _changes(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    use_utc(spark)
+    return read_raw(spark, folder, table)
+
+
+def validate_project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_project_changes(_changes(spark, folder, "project_changes"))
+
+
+def validate_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_task_changes(_changes(spark, folder, "task_changes"))
+
+
+def validate_user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_user_changes(_changes(spark, folder, "user_changes"))
+
+
+def clean_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.clean_task_inserts(_changes(spark, folder, "task_changes"))
+
+
+def authorize_project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.authorize_project_changes(_changes(spark, folder, "project_changes"), _snapshot(spark, folder))
+
+
+def authorize_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.authorize_task_changes(_changes(spark, folder, "task_changes"), _snapshot(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.constraint_violations(_snapshot(spark, folder))
+
+
+def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.normalize_emails(read_users(spark, folder))
+
+
+def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.duplicate_accounts(read_users(spark, folder))
+
+
+def lookup_login_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return quality.lookup_login_accounts(read_raw(spark, folder, "login_attempts"), read_users(spark, folder))
+
+
+def password_policy_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy violations of the candidate passwords carried by account changes (values never output)."""
+    return quality.string_policy_audit(_changes(spark, folder, "user_changes"), "password_hash", "seq")
+
+
+# ---------------------------------------------------------------- bulk changes
+
+
+def apply_changes(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    op: str,
+    as_of: _dt.datetime = AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Decide and apply the ``op`` requests of change table ``table``.
+
+    Writes under ``out_dir`` (a fresh folder in the shared work folder by
+    default): ``decided`` (every change with its outcome), the new versions
+    of the tables the op changes, ``rejects`` (seq, reason) and ``outcomes``
+    (seq, outcome, id), and returns the outcomes as written.
+    """
+    use_utc(spark)
+    decide, build, written, id_col = changes.APPLIERS[(table, op)]
+    db = read_snapshot(spark, folder)
+    run = out_dir or new_run_dir(spark, f"{table}-{op}")
+    decided = decide(db, read_raw(spark, folder, table))
+    decided.write.mode("overwrite").parquet(f"{run}/decided")
+    decided = spark.read.parquet(f"{run}/decided")
+    new_db = build(db, decided, as_of) if op in ("insert", "first_admin") else build(db, decided)
+    write_snapshot(new_db, run, written)
+    changes.rejects(decided).write.mode("overwrite").parquet(f"{run}/rejects")
+    changes.outcomes(decided, id_col).write.mode("overwrite").parquet(f"{run}/outcomes")
+    return spark.read.parquet(f"{run}/outcomes")
+
+
+def insert_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "project_changes", "insert")
+
+
+def update_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "project_changes", "update")
+
+
+def delete_projects(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "project_changes", "delete")
+
+
+def insert_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "task_changes", "insert")
+
+
+def update_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "task_changes", "update")
+
+
+def set_task_status(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "task_changes", "set_status")
+
+
+def delete_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "task_changes", "delete")
+
+
+def insert_users(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "insert")
+
+
+def insert_first_admin(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "first_admin")
+
+
+def update_users(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "update")
+
+
+def set_user_roles(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "set_role")
+
+
+def unlock_users(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "unlock")
+
+
+def delete_users(spark: SparkSession, folder: str) -> DataFrame:
+    return apply_changes(spark, folder, "user_changes", "delete")
+
+
+# ---------------------------------------------------------------- logs
+
+
+def _logins(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return logs.read_login_attempts(spark, folder)
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return logs.read_requests(spark, folder)
+
+
+def load_login_attempts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, de-duplicated login log written partitioned by day; returns the written table."""
+    path = out_dir or new_run_dir(spark, "login_attempts")
+    logs.write_by_day(logs.typed_logins(_logins(spark, folder)), path)
+    return logs.read_by_day(spark, path, logs.LOGINS_TABLE)
+
+
+def load_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, de-duplicated request log written partitioned by day; returns the written table."""
+    path = out_dir or new_run_dir(spark, "requests")
+    logs.write_by_day(logs.typed_requests(_requests(spark, folder)), path)
+    return logs.read_by_day(spark, path, logs.REQUESTS_TABLE)
+
+
+def metered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.metered_requests(_requests(spark, folder))
+
+
+def classify_origins(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.classify_origins(_requests(spark, folder))
+
+
+def ip_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.ip_activity_summary(_requests(spark, folder), _logins(spark, folder))
+
+
+def approx_distinct_ips_daily(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.approx_distinct_ips_daily(read_raw(spark, folder, "requests"))
+
+
+def approx_top_ips(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_ips(_requests(spark, folder))
+
+
+def approx_emails_per_ip(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return activity.approx_emails_per_ip(read_raw(spark, folder, "login_attempts"))
+
+
+def request_rate_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return ratelimits.request_rate_limits(_requests(spark, folder))
+
+
+def login_rate_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return ratelimits.login_rate_limits(_logins(spark, folder))
+
+
+def account_lockouts(spark: SparkSession, folder: str) -> DataFrame:
+    return lockouts.account_lockouts(_logins(spark, folder), read_users(spark, folder))
+
+
+def login_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return lockouts.login_outcomes_daily(_logins(spark, folder), read_users(spark, folder))
+
+
+def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Replays the login log on the stored account state and writes the upserted users table.
+
+    Returns ``id, failed_login_attempts, locked_until`` as written.
+    """
+    users = read_users(spark, folder)
+    state = lockouts.refresh_login_state(_logins(spark, folder), users)
+    run = out_dir or new_run_dir(spark, "refresh_login_state")
+    state.write.mode("overwrite").parquet(f"{run}/login_state")
+    state = spark.read.parquet(f"{run}/login_state")
+    lockouts.upsert_login_state(users, state).write.mode("overwrite").parquet(f"{run}/users")
+    return state
