@@ -101,13 +101,13 @@ def _project_targets(db: Snapshot) -> DataFrame:
     return db.projects.select(F.col("id").alias("_pid"), F.col("owner_id").alias("_owner"))
 
 
-def decide_project_inserts(db: Snapshot, changes: DataFrame) -> DataFrame:
+def decide_project_inserts(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == "insert"), db.users)
     name = F.col("name")
     decided = rows.withColumn(
         "outcome", _first((name.isNull() | _short(name), "invalid"), (~F.col("actor_exists"), "forbidden"))
     )
-    return _assign_ids(decided, db.projects)
+    return _assign_ids(decided, db.projects) if with_ids else decided
 
 
 def build_project_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = AS_OF) -> Snapshot:
@@ -180,7 +180,7 @@ def _bad_fields(op_title_required: bool) -> Column:
     )
 
 
-def decide_task_inserts(db: Snapshot, changes: DataFrame) -> DataFrame:
+def decide_task_inserts(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == "insert"), db.users)
     rows = rows.withColumn("_project", integer_of(F.col("project_id")))
     projects = db.projects.select(F.col("id").alias("_pid"), F.col("owner_id").alias("_owner"))
@@ -192,7 +192,7 @@ def decide_task_inserts(db: Snapshot, changes: DataFrame) -> DataFrame:
             (F.col("_pid").isNull() | ~_may_act(F.col("_owner")), "forbidden"),
         ),
     ).drop("_pid", "_owner")
-    return _assign_ids(decided, db.tasks)
+    return _assign_ids(decided, db.tasks) if with_ids else decided
 
 
 def build_task_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = AS_OF) -> Snapshot:
@@ -276,7 +276,7 @@ def _new_account_rows(decided: DataFrame, role: Column, name: Column, as_of: _dt
     )
 
 
-def decide_user_inserts(db: Snapshot, changes: DataFrame) -> DataFrame:
+def decide_user_inserts(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
     """Registrations and admin-created accounts; the lowest seq wins a new mailbox."""
     rows = with_actor(changes.filter(F.col("op") == "insert"), db.users)
     name, email, pw, role = (F.col(c) for c in ("name", "email", "password_hash", "role"))
@@ -301,7 +301,7 @@ def decide_user_inserts(db: Snapshot, changes: DataFrame) -> DataFrame:
         F.when((F.col("outcome") == "applied") & (F.col("seq") != F.col("_winner")), F.lit("conflict"))
         .otherwise(F.col("outcome")),
     ).drop("_winner", "_taken")
-    return _assign_ids(rows, db.users)
+    return _assign_ids(rows, db.users) if with_ids else rows
 
 
 def build_user_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = AS_OF) -> Snapshot:
@@ -309,7 +309,7 @@ def build_user_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = A
     return db.replace(users=db.users.unionByName(new))
 
 
-def decide_first_admin(db: Snapshot, changes: DataFrame) -> DataFrame:
+def decide_first_admin(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
     """Only while no admin exists: the lowest-seq acceptable request creates the first admin."""
     rows = changes.filter(F.col("op") == "first_admin")
     has_admin = db.users.agg(F.count_if(F.col("role") == "admin").alias("_admins"))
@@ -330,7 +330,7 @@ def decide_first_admin(db: Snapshot, changes: DataFrame) -> DataFrame:
         F.when((F.col("outcome") == "applied") & (F.col("seq") != F.col("_winner")), F.lit("conflict"))
         .otherwise(F.col("outcome")),
     ).drop("_winner", "_taken", "_admins")
-    return _assign_ids(rows, db.users)
+    return _assign_ids(rows, db.users) if with_ids else rows
 
 
 def build_first_admin(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = AS_OF) -> Snapshot:
@@ -473,3 +473,28 @@ APPLIERS = {
     ("user_changes", "unlock"): (decide_unlocks, build_unlocks, ("users",), "id"),
     ("user_changes", "delete"): (decide_user_deletes, build_user_deletes, ("users", "projects", "tasks"), "id"),
 }
+
+
+def reject_summary(db: Snapshot, change_sets: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, op, outcome, changes``: applied and rejected counts per change table and op.
+
+    Every op is decided against the same starting snapshot; requests with an
+    op the table does not know count as ``invalid``.
+    """
+    parts = []
+    for (table, op), (decide, _, _, _) in APPLIERS.items():
+        decided = decide(db, change_sets[table], with_ids=False) if op in ("insert", "first_admin") else decide(
+            db, change_sets[table]
+        )
+        parts.append(decided.select(F.lit(table).alias("table_name"), F.lit(op).alias("op"), "outcome"))
+    for table, changes in change_sets.items():
+        known = [op for (t, op) in APPLIERS if t == table]
+        parts.append(
+            changes.filter(~F.col("op").isin(*known) | F.col("op").isNull()).select(
+                F.lit(table).alias("table_name"), F.col("op"), F.lit("invalid").alias("outcome")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name", "op", "outcome").agg(F.count(F.lit(1)).cast("long").alias("changes"))

@@ -12,12 +12,21 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens.model import AS_OF
 from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports
-from worklens.sources import logs
+from worklens.plans import documents
+from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
-from worklens.sources.snapshot import read_raw, read_snapshot, read_tasks, read_users, write_snapshot
+from worklens.sources.snapshot import (
+    read_projects,
+    read_raw,
+    read_snapshot,
+    read_tasks,
+    read_users,
+    write_snapshot,
+)
 
 
 def _snapshot(spark: SparkSession, folder: str):
@@ -406,3 +415,78 @@ def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None =
     state = spark.read.parquet(f"{run}/login_state")
     lockouts.upsert_login_state(users, state).write.mode("overwrite").parquet(f"{run}/users")
     return state
+
+
+# ---------------------------------------------------------------- nested reports and documents
+
+
+def overview_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return documents.overview_report(_snapshot(spark, folder), as_of)
+
+
+def overview_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return documents.overview_report_by_owner(_snapshot(spark, folder), as_of)
+
+
+def series_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return documents.series_report(_snapshot(spark, folder), as_of)
+
+
+def series_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return documents.series_report_by_owner(_snapshot(spark, folder), as_of)
+
+
+def user_profiles(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    return documents.user_profiles(_snapshot(spark, folder), as_of)
+
+
+def _write_documents(spark: SparkSession, docs: DataFrame, run: str) -> DataFrame:
+    """Write ``viewer_id, report`` as a table and as one JSON document per line; return the table."""
+    docs.write.mode("overwrite").parquet(f"{run}/table")
+    table = spark.read.parquet(f"{run}/table")
+    lines = F.concat(F.lit('{"viewer_id":'), F.col("viewer_id").cast("string"), F.lit(',"report":'), F.col("report"), F.lit("}"))
+    table.select(lines.alias("value")).write.mode("overwrite").text(f"{run}/json")
+    return table
+
+
+def export_overview_json(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Each account's dashboard document, written under ``out_dir``/json."""
+    docs = documents.overview_documents(_snapshot(spark, folder), as_of)
+    return _write_documents(spark, docs, out_dir or new_run_dir(spark, "overview_json"))
+
+
+def export_series_json(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Each account's chart document, written under ``out_dir``/json."""
+    docs = documents.series_documents(_snapshot(spark, folder), as_of)
+    return _write_documents(spark, docs, out_dir or new_run_dir(spark, "series_json"))
+
+
+# ---------------------------------------------------------------- typed table loads
+
+
+def _load(spark: SparkSession, folder: str, name: str, out_dir: str | None) -> DataFrame:
+    use_utc(spark)
+    typed = {"users": read_users, "projects": read_projects, "tasks": read_tasks}[name](spark, folder)
+    path = f"{out_dir or new_run_dir(spark, 'load_' + name)}/{name}"
+    typed.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.TYPED[name]).parquet(path)
+
+
+def load_users(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed users table (times as UTC timestamps, failures defaulted) written and read back."""
+    return _load(spark, folder, "users", out_dir)
+
+
+def load_projects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, folder, "projects", out_dir)
+
+
+def load_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, folder, "tasks", out_dir)
+
+
+def change_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Applied and rejected counts (by reason) per change table and op, against the starting snapshot."""
+    db = _snapshot(spark, folder)
+    sets = {t: read_raw(spark, folder, t) for t in ("user_changes", "project_changes", "task_changes")}
+    return changes.reject_summary(db, sets)
