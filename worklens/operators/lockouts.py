@@ -115,21 +115,39 @@ def resolve_accounts(logins: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def replay_lockouts(logins: DataFrame, users: DataFrame, seed_from_users: bool = False) -> DataFrame:
+def seeds_from_users(users: DataFrame) -> DataFrame:
+    """``user_id, _seed_failures, _seed_lock``: the stored login state of every account."""
+    return users.select(
+        F.col("id").alias("user_id"),
+        F.coalesce(F.col("failed_login_attempts"), F.lit(0)).cast("long").alias("_seed_failures"),
+        F.unix_millis(F.col("locked_until")).alias("_seed_lock"),
+    )
+
+
+def lockout_carry(labels: DataFrame) -> DataFrame:
+    """``user_id, _seed_failures, _seed_lock``: each account's state after its last labelled row."""
+    last = (
+        labels.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max(F.struct("ts_ms", "seq", "attempts", "locked_until_ms")).alias("_l"))
+    )
+    return last.select(
+        "user_id", F.col("_l.attempts").cast("long").alias("_seed_failures"), F.col("_l.locked_until_ms").alias("_seed_lock")
+    )
+
+
+def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Label every login row (``REPLAY_LABELS`` columns, lock as epoch ms).
 
-    With ``seed_from_users`` each account starts from its stored failures
-    and lock; otherwise from a clean state.
+    ``seeds`` (``user_id, _seed_failures, _seed_lock``) gives accounts a
+    starting state; accounts without one start clean.
     """
     resolved = resolve_accounts(logins, users)
     known = resolved.filter(F.col("user_id").isNotNull())
-    if seed_from_users:
-        seeds = users.select(
-            F.col("id").alias("_sid"),
-            F.coalesce(F.col("failed_login_attempts"), F.lit(0)).cast("long").alias("_seed_failures"),
-            F.unix_millis(F.col("locked_until")).alias("_seed_lock"),
+    if seeds is not None:
+        known = known.join(seeds, "user_id", "left").withColumn(
+            "_seed_failures", F.coalesce(F.col("_seed_failures"), F.lit(0).cast("long"))
         )
-        known = known.join(seeds, F.col("user_id") == F.col("_sid"), "left").drop("_sid")
     else:
         known = known.withColumns({"_seed_failures": F.lit(0).cast("long"), "_seed_lock": F.lit(None).cast("long")})
     known = known.select(
@@ -183,19 +201,16 @@ def login_outcomes_daily(logins: DataFrame, users: DataFrame) -> DataFrame:
 
 def refresh_login_state(logins: DataFrame, users: DataFrame) -> DataFrame:
     """``id, failed_login_attempts, locked_until`` per account after replaying the log on the stored state."""
-    labels = replay_lockouts(logins, users, seed_from_users=True).filter(F.col("user_id").isNotNull())
-    final = labels.groupBy("user_id").agg(
-        F.max(F.struct("ts_ms", "seq", "attempts", "locked_until_ms")).alias("_last")
-    )
+    final = lockout_carry(replay_lockouts(logins, users, seeds_from_users(users)))
     joined = users.join(final, F.col("id") == F.col("user_id"), "left")
-    has_rows = F.col("_last").isNotNull()
+    has_rows = F.col("user_id").isNotNull()
     return joined.select(
         "id",
-        F.when(has_rows, F.col("_last.attempts"))
+        F.when(has_rows, F.col("_seed_failures"))
         .otherwise(F.coalesce(F.col("failed_login_attempts"), F.lit(0)))
         .cast("int")
         .alias("failed_login_attempts"),
-        F.when(has_rows, from_epoch_ms(F.col("_last.locked_until_ms")))
+        F.when(has_rows, from_epoch_ms(F.col("_seed_lock")))
         .otherwise(F.col("locked_until"))
         .alias("locked_until"),
     )

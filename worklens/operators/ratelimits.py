@@ -29,10 +29,12 @@ LOGIN_WINDOW_MS = 5 * 60_000
 WINDOW_LABELS = StructType(
     [
         StructField("seq", LongType()),
+        StructField("ts_ms", LongType()),
         StructField("ip", StringType()),
         StructField("window_start_ms", LongType()),
         StructField("hits", LongType()),
         StructField("throttled", BooleanType()),
+        StructField("count_after", LongType()),
     ]
 )
 
@@ -48,11 +50,15 @@ def window_labeller(window_ms: int, limit: int, refund_success: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start = end = None
         count = 0
-        for pdf, rows in groups_in_order(batches, "ip", ["ts_ms", "_ok"]):
-            starts, hits, throttled = [], [], []
-            for new_group, t, ok in rows:
+        cols = ["ts_ms", "_ok", "_segment", "_seed_start", "_seed_count"]
+        for pdf, rows in groups_in_order(batches, "ip", cols):
+            starts, hits, throttled, after = [], [], [], []
+            for new_group, t, ok, segment, seed_start, seed_count in rows:
                 if new_group:
                     end = None
+                    # a key's first segment continues the window carried in, if any
+                    if segment == 0 and seed_start is not None and seed_start == seed_start:
+                        start, end, count = int(seed_start), int(seed_start) + window_ms, int(seed_count)
                 if end is None or t >= end:
                     start, end, count = t, t + window_ms, 0
                 count += 1
@@ -63,28 +69,55 @@ def window_labeller(window_ms: int, limit: int, refund_success: bool):
                 starts.append(start)
                 hits.append(h)
                 throttled.append(over)
+                after.append(count)
             yield pd.DataFrame(
                 {
                     "seq": pdf["seq"],
+                    "ts_ms": pdf["ts_ms"],
                     "ip": pdf["ip"],
                     "window_start_ms": pd.Series(starts, dtype="int64"),
                     "hits": pd.Series(hits, dtype="int64"),
                     "throttled": pd.Series(throttled, dtype="bool"),
+                    "count_after": pd.Series(after, dtype="int64"),
                 }
             )
 
     return run
 
 
-def _replay(rows: DataFrame, window_ms: int, limit: int, refund: bool) -> DataFrame:
+def label_windows(
+    rows: DataFrame, window_ms: int, limit: int, refund: bool, seeds: DataFrame | None = None
+) -> DataFrame:
+    """``WINDOW_LABELS`` for rows ``seq, ts_ms, ip, _ok``.
+
+    ``seeds`` (``ip, _seed_start, _seed_count``) carries each address's open
+    window in from an earlier run; without it every address starts fresh.
+    """
+    if seeds is None:
+        rows = rows.withColumns({"_seed_start": F.lit(None).cast("long"), "_seed_count": F.lit(None).cast("long")})
+    else:
+        rows = rows.join(seeds, "ip", "left")
     segmented = segment_at_resets(rows, "ip", gap_ms=window_ms)
     return ordered_replay(segmented, "ip", window_labeller(window_ms, limit, refund), WINDOW_LABELS)
 
 
-def request_rate_limits(requests: DataFrame, limit: int = REQUEST_LIMIT, window_ms: int = REQUEST_WINDOW_MS) -> DataFrame:
-    """``seq, ip, window_start_ms, hits, remaining, throttled`` for every metered request."""
-    rows = requests.filter(is_metered(F.col("url"))).select("seq", "ts_ms", "ip", F.lit(False).alias("_ok"))
-    labels = _replay(rows, window_ms, limit, refund=False)
+def window_carry(labels: DataFrame) -> DataFrame:
+    """``ip, _seed_start, _seed_count``: each address's window after its last labelled row."""
+    last = labels.groupBy("ip").agg(F.max(F.struct("ts_ms", "seq", "window_start_ms", "count_after")).alias("_l"))
+    return last.select("ip", F.col("_l.window_start_ms").alias("_seed_start"), F.col("_l.count_after").alias("_seed_count"))
+
+
+def metered_rows(requests: DataFrame) -> DataFrame:
+    return requests.filter(is_metered(F.col("url"))).select("seq", "ts_ms", "ip", F.lit(False).alias("_ok"))
+
+
+def login_rows(logins: DataFrame) -> DataFrame:
+    return logins.filter(F.col("kind") == "login").select(
+        "seq", "ts_ms", "ip", F.coalesce(F.col("password_ok"), F.lit(False)).alias("_ok")
+    )
+
+
+def request_labels(labels: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:
     return labels.select(
         "seq",
         "ip",
@@ -95,9 +128,15 @@ def request_rate_limits(requests: DataFrame, limit: int = REQUEST_LIMIT, window_
     )
 
 
+def login_labels(labels: DataFrame) -> DataFrame:
+    return labels.select("seq", "ip", "window_start_ms", "hits", "throttled")
+
+
+def request_rate_limits(requests: DataFrame, limit: int = REQUEST_LIMIT, window_ms: int = REQUEST_WINDOW_MS) -> DataFrame:
+    """``seq, ip, window_start_ms, hits, remaining, throttled`` for every metered request."""
+    return request_labels(label_windows(metered_rows(requests), window_ms, limit, refund=False), limit)
+
+
 def login_rate_limits(logins: DataFrame, limit: int = LOGIN_LIMIT, window_ms: int = LOGIN_WINDOW_MS) -> DataFrame:
     """``seq, ip, window_start_ms, hits, throttled`` for every login attempt; successes refunded."""
-    rows = logins.filter(F.col("kind") == "login").select(
-        "seq", "ts_ms", "ip", F.coalesce(F.col("password_ok"), F.lit(False)).alias("_ok")
-    )
-    return _replay(rows, window_ms, limit, refund=True)
+    return login_labels(label_windows(login_rows(logins), window_ms, limit, refund=True))
