@@ -19,7 +19,7 @@ from worklens.functions.text import WHITE
 
 REQUEST_EMAIL = r"^[^@]+@[^@]+\.\p{L}{2,}\z"
 STRICT_LOCAL = r"^(?!\.)(?!.*\.\.)[^@]{1,64}(?<!\.)\z"
-STRICT_DOMAIN = r"^([\p{L}\p{N}]([\p{L}\p{N}-]*[\p{L}\p{N}])?\.)+[\p{L}\p{N}-]*\p{L}[\p{L}\p{N}-]*\z"
+STRICT_DOMAIN = r"^([\p{L}\p{N}]([\p{L}\p{N}-]*[\p{L}\p{N}])?\.)+\p{L}{2,}\z"
 
 # Providers whose aliases reach the same mailbox.
 GMAIL_DOMAINS = ["gmail.com", "googlemail.com"]
@@ -35,15 +35,11 @@ def is_valid_email(c: Column) -> Column:
 def is_strict_email(c: Column) -> Column:
     local = F.substring_index(c, "@", 1)
     domain = F.substring_index(c, "@", -1)
-    last_label = F.substring_index(domain, ".", -1)
     return F.coalesce(
         ~c.rlike(WHITE)
         & (F.size(F.split(c, "@", -1)) == 2)
         & local.rlike(STRICT_LOCAL)
-        & domain.rlike(STRICT_DOMAIN)
-        & last_label.rlike(r"^[\p{L}\p{N}-]*\z")
-        & (F.regexp_count(last_label, F.lit(r"\p{L}")) >= 2)
-        & ~last_label.rlike(r"^-|-\z"),
+        & domain.rlike(STRICT_DOMAIN),
         F.lit(False),
     )
 

@@ -1,0 +1,3 @@
+-- Addresses sending at least 0.75% of distinct requests, with their share.
+WITH r AS (SELECT DISTINCT seq, ip FROM requests), c AS (SELECT ip, count(*) AS n FROM r GROUP BY ip)
+SELECT ip, n / (SELECT count(*) FROM r) AS share FROM c WHERE n / (SELECT count(*) FROM r) >= 0.0075

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("worklens.operators.sql",)
+_PACKAGES = ("worklens.operators.sql", "worklens.plans.sql", "worklens.sources.sql")
 
 
 def reference_sql_names() -> list[str]:
