@@ -23,26 +23,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 Tile = tuple[Column, bool]  # (expression, ascending)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``on`` where null keys match each other."""
-    if not on:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = None
-    for c in on:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
-
-
 def _dir(c: str, ascending: bool) -> Column:
     return F.col(c).asc() if ascending else F.col(c).desc()
 
 
+def _lowest(dtype: T.DataType) -> Column:
+    """A value of ``dtype`` that sorts before every real value (where nulls sort by default)."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("0001-01-01 00:00:00").cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit("0001-01-01").cast(dtype)
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.lit(float("-inf")).cast(dtype)
+    if isinstance(dtype, T.IntegerType):
+        return F.lit(-(2**31)).cast(dtype)
+    return F.lit(-(2**63)).cast(dtype)
+
+
 def rank_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,32 +61,51 @@ def rank_within(
     contradicts sorting by ``order``. ``order`` must be total within a key
     (end it with a unique column) for positions to be deterministic.
     """
-    keys = list(keys)
+    # non-null stand-ins for keys and tiles, so that every join below is a
+    # plain equi-join on the columns the numbering window is partitioned by
+    # (no second shuffle of the rows); a null key or tile becomes a value
+    # that sorts where Spark sorts nulls by default
+    helpers, part = {}, []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        helpers[f"_kv{i}"] = F.coalesce(F.col(k), _lowest(dtype))
+        helpers[f"_kn{i}"] = F.col(k).isNull()
+        part += [f"_kv{i}", f"_kn{i}"]
     tile_cols = [f"_tile{i}" for i in range(len(tiles))]
-    tiled = df.withColumns({c: expr for c, (expr, _) in zip(tile_cols, tiles)})
+    typed = df.select(*[expr.alias(c) for c, (expr, _) in zip(tile_cols, tiles)]).schema
+    for c, (expr, _) in zip(tile_cols, tiles):
+        helpers[c] = F.coalesce(expr, _lowest(typed[c].dataType))
+    tiled = df.withColumns(helpers)
 
     # 1. rows per finest group (partial aggregation happens before the shuffle)
-    counts = tiled.groupBy(*keys, *tile_cols).agg(F.count(F.lit(1)).alias("_n"))
-
-    # 2. offsets: for each level, rows of earlier tiles under the same prefix
-    offsets = counts.select(*keys, *tile_cols)
-    for level, (tile_c, (_, asc)) in enumerate(zip(tile_cols, tiles)):
-        prefix = keys + tile_cols[:level]
-        level_counts = counts.groupBy(*prefix, tile_c).agg(F.sum("_n").alias("_n"))
-        w = Window.partitionBy(*prefix).orderBy(_dir(tile_c, asc)).rowsBetween(Window.unboundedPreceding, -1)
-        level_off = level_counts.select(
-            *prefix, tile_c, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(f"_off{level}")
+    counts = tiled.groupBy(*part, *tile_cols).agg(F.count(F.lit(1)).alias("_n"))
+
+    # 2. offsets: for each tile level, rows of earlier tiles under the same prefix
+    def level_offsets(level: int, level_counts: DataFrame) -> DataFrame:
+        prefix = part + tile_cols[:level]
+        w = Window.partitionBy(*prefix).orderBy(_dir(tile_cols[level], tiles[level][1]))
+        frame = w.rowsBetween(Window.unboundedPreceding, -1)
+        return level_counts.select(
+            *prefix, tile_cols[level], F.coalesce(F.sum("_n").over(frame), F.lit(0)).alias(f"_off{level}")
         )
-        offsets = join_null_safe(offsets, level_off, prefix + [tile_c])
+
+    last = len(tiles) - 1
+    offsets = level_offsets(last, counts)
+    for level in range(last - 1, -1, -1):
+        prefix = part + tile_cols[: level + 1]
+        coarse = counts.groupBy(*prefix).agg(F.sum("_n").alias("_n"))
+        offsets = offsets.join(level_offsets(level, coarse), prefix, "inner")
     offsets = offsets.select(
-        *keys, *tile_cols, sum((F.col(f"_off{i}") for i in range(len(tiles))), F.lit(0)).alias("_off")
+        *part, *tile_cols, sum((F.col(f"_off{i}") for i in range(len(tiles))), F.lit(0)).alias("_off")
     )
 
     # 3. number rows within each (key, tile) group and shift by the offset
-    local = Window.partitionBy(*keys, *tile_cols).orderBy(*order)
+    local = Window.partitionBy(*part, *tile_cols).orderBy(*order)
     numbered = tiled.withColumn("_local", F.row_number().over(local))
-    out = join_null_safe(numbered, offsets, keys + tile_cols)
-    return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_local", "_off", *tile_cols)
+    out = numbered.join(offsets, part + tile_cols, "inner")
+    return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop(
+        "_local", "_off", *part, *tile_cols
+    )
 
 
 def hour_tile(ts: str, ascending: bool = False) -> Tile:

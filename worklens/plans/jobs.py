@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklens.functions.times import thirty_day_cutoff, twelve_month_cutoff
 from worklens.model import AS_OF
 from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports
 from worklens.plans import documents
@@ -92,27 +93,39 @@ def task_status_distribution_by_owner(spark: SparkSession, folder: str) -> DataF
     return reports.task_status_distribution_by_owner(_snapshot(spark, folder))
 
 
-def daily_activity(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def _recent(spark: SparkSession, folder: str, as_of: _dt.datetime) -> DataFrame:
     use_utc(spark)
-    return reports.daily_activity(read_tasks(spark, folder), as_of)
+    return read_tasks(spark, folder, created_since=thirty_day_cutoff(as_of))
+
+
+def _last_year(spark: SparkSession, folder: str, as_of: _dt.datetime) -> DataFrame:
+    use_utc(spark)
+    return read_tasks(spark, folder, created_since=twelve_month_cutoff(as_of))
+
+
+def daily_activity(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Tasks per day over the trailing 30 days, the 30 newest days."""
+    return reports.daily_activity(_recent(spark, folder, as_of), as_of)
 
 
 def daily_activity_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    return reports.daily_activity_by_owner(_snapshot(spark, folder), as_of)
+    db = _snapshot(spark, folder).replace(tasks=_recent(spark, folder, as_of))
+    return reports.daily_activity_by_owner(db, as_of)
 
 
 def monthly_progress(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    use_utc(spark)
-    return reports.monthly_progress(read_tasks(spark, folder), as_of)
+    """Tasks per month over the trailing 12 months, with those done now."""
+    return reports.monthly_progress(_last_year(spark, folder, as_of), as_of)
 
 
 def monthly_progress_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    return reports.monthly_progress_by_owner(_snapshot(spark, folder), as_of)
+    db = _snapshot(spark, folder).replace(tasks=_last_year(spark, folder, as_of))
+    return reports.monthly_progress_by_owner(db, as_of)
 
 
 def ratio_to_peak(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    use_utc(spark)
-    return reports.ratio_to_peak(reports.monthly_progress(read_tasks(spark, folder), as_of))
+    """Monthly created and completed counts scaled by their shared peak."""
+    return reports.ratio_to_peak(reports.monthly_progress(_last_year(spark, folder, as_of), as_of))
 
 
 def time_buckets(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:

@@ -9,6 +9,8 @@ cannot be updated in place, so a change produces a new snapshot.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,19 @@ def read_projects(spark: SparkSession, folder: str) -> DataFrame:
     return type_projects(read_raw(spark, folder, "projects"))
 
 
-def read_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return type_tasks(read_raw(spark, folder, "tasks"))
+def read_tasks(spark: SparkSession, folder: str, created_since: _dt.datetime | None = None) -> DataFrame:
+    """Typed tasks; with ``created_since``, only those created at or after it may be kept.
+
+    The cut is applied to the raw text as well: ``YYYY-MM-DD HH:MM:SS`` text
+    sorts like the instant it names, and text of another shape parses to
+    null (never kept by a time filter), so comparing the text drops nothing
+    the typed filter keeps, and the comparison reaches the Parquet reader,
+    which skips row groups whose statistics lie before the cut.
+    """
+    raw = read_raw(spark, folder, "tasks")
+    if created_since is not None:
+        raw = raw.filter(F.col("created_at") >= F.lit(created_since.strftime("%Y-%m-%d %H:%M:%S")))
+    return type_tasks(raw)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> Snapshot:
