@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worklens.functions import label_codes
 from worklens.model import Snapshot
 
 # French chart labels of the derived project status.
@@ -69,8 +70,7 @@ def project_status_with_counts(db: Snapshot) -> DataFrame:
 
 def label_project_status(c: Column) -> Column:
     """French chart label of a derived project status."""
-    mapping = F.create_map(*[F.lit(x) for kv in PROJECT_STATUS_LABELS.items() for x in kv])
-    return F.try_element_at(mapping, c)
+    return label_codes(c, PROJECT_STATUS_LABELS)
 
 
 def owned_by_accounts(df: DataFrame, users: DataFrame, owner_col: str = "owner_id") -> DataFrame:
