@@ -137,7 +137,9 @@ def lockout_carry(labels: DataFrame) -> DataFrame:
 
 
 def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Label every login row (``REPLAY_LABELS`` columns, lock as epoch ms).
+    """Label every distinct login row (``REPLAY_LABELS`` columns, lock as epoch ms).
+
+    ``logins`` may hold redelivered copies (same ``seq``); each seq is labelled once.
 
     ``seeds`` (``user_id, _seed_failures, _seed_lock``) gives accounts a
     starting state; accounts without one start clean.
@@ -163,7 +165,8 @@ def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None
         not_before="_seed_lock",
     )
     labelled = ordered_replay(segmented, "user_id", _lockout_run, REPLAY_LABELS)
-    unresolved = resolved.filter(F.col("user_id").isNull()).select(
+    # replayed rows drop redelivered copies in the ordered scan; the others here
+    unresolved = resolved.filter(F.col("user_id").isNull()).dropDuplicates(["seq"]).select(
         "seq",
         "ts_ms",
         F.lit(None).cast("long").alias("user_id"),

@@ -88,7 +88,7 @@ def window_labeller(window_ms: int, limit: int, refund_success: bool):
 def label_windows(
     rows: DataFrame, window_ms: int, limit: int, refund: bool, seeds: DataFrame | None = None
 ) -> DataFrame:
-    """``WINDOW_LABELS`` for rows ``seq, ts_ms, ip, _ok``.
+    """``WINDOW_LABELS`` for rows ``seq, ts_ms, ip, _ok``, once per distinct ``seq``.
 
     ``seeds`` (``ip, _seed_start, _seed_count``) carries each address's open
     window in from an earlier run; without it every address starts fresh.

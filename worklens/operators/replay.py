@@ -110,15 +110,25 @@ def groups_in_order(batches: Iterator[pd.DataFrame], key: str, columns: list[str
     """Yield ``(batch, rows)`` where rows are tuples ``(new_group, *columns)``.
 
     ``new_group`` is true on the first row of each (key, segment) run; runs
-    may span batches.
+    may span batches. A row whose ``seq`` equals the previous row's is a
+    redelivered copy (copies are identical, so the sort puts them next to
+    each other): it is left out of both the batch and the rows, which makes
+    an up-front de-duplication shuffle unnecessary.
     """
     current = None
+    last_seq = None
     for pdf in batches:
         keys = pdf[key].tolist()
         segs = pdf["_segment"].tolist()
+        seqs = pdf["seq"].tolist()
+        keep, flags = [], []
+        for k, s, q in zip(keys, segs, seqs):
+            dup = (k, s) == current and q == last_seq
+            keep.append(not dup)
+            if not dup:
+                flags.append((k, s) != current)
+            current, last_seq = (k, s), q
+        if not all(keep):
+            pdf = pdf[keep].reset_index(drop=True)
         cols = [pdf[c].tolist() for c in columns]
-        flags = []
-        for k, s in zip(keys, segs):
-            flags.append((k, s) != current)
-            current = (k, s)
         yield pdf, zip(flags, *cols)

@@ -400,20 +400,30 @@ def approx_emails_per_ip(spark: SparkSession, folder: str) -> DataFrame:
     return activity.approx_emails_per_ip(read_raw(spark, folder, "login_attempts"))
 
 
+def _raw_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A log with its redelivered copies: the ordered replays skip them in their scan."""
+    use_utc(spark)
+    return read_raw(spark, folder, name)
+
+
 def request_rate_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return ratelimits.request_rate_limits(_requests(spark, folder))
+    """Per-address request limit labels of every distinct metered request."""
+    return ratelimits.request_rate_limits(_raw_log(spark, folder, "requests"))
 
 
 def login_rate_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return ratelimits.login_rate_limits(_logins(spark, folder))
+    """Per-address login limit labels of every distinct login attempt."""
+    return ratelimits.login_rate_limits(_raw_log(spark, folder, "login_attempts"))
 
 
 def account_lockouts(spark: SparkSession, folder: str) -> DataFrame:
-    return lockouts.account_lockouts(_logins(spark, folder), read_users(spark, folder))
+    """Lockout outcome of every distinct login row, replayed from a clean state."""
+    return lockouts.account_lockouts(_raw_log(spark, folder, "login_attempts"), read_users(spark, folder))
 
 
 def login_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return lockouts.login_outcomes_daily(_logins(spark, folder), read_users(spark, folder))
+    """Login rows per UTC day and lockout outcome."""
+    return lockouts.login_outcomes_daily(_raw_log(spark, folder, "login_attempts"), read_users(spark, folder))
 
 
 def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -422,7 +432,7 @@ def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None =
     Returns ``id, failed_login_attempts, locked_until`` as written.
     """
     users = read_users(spark, folder)
-    state = lockouts.refresh_login_state(_logins(spark, folder), users)
+    state = lockouts.refresh_login_state(_raw_log(spark, folder, "login_attempts"), users)
     run = out_dir or new_run_dir(spark, "refresh_login_state")
     state.write.mode("overwrite").parquet(f"{run}/login_state")
     state = spark.read.parquet(f"{run}/login_state")
