@@ -39,10 +39,6 @@ def from_epoch_ms(c: Column) -> Column:
     return F.timestamp_millis(c)
 
 
-def to_epoch_ms(c: Column) -> Column:
-    return F.unix_millis(c)
-
-
 def iso_text(c: Column) -> Column:
     """Timestamp to ``YYYY-MM-DDTHH:MM:SS.sssZ`` (UTC session)."""
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

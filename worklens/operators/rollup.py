@@ -54,20 +54,6 @@ def project_status(db: Snapshot) -> DataFrame:
     )
 
 
-def project_status_with_counts(db: Snapshot) -> DataFrame:
-    """Project rows with their task counts (0 when none) and derived status."""
-    rollup = project_rollup(db.tasks)
-    joined = db.projects.join(rollup, F.col("id") == F.col("project_id"), "left")
-    counts = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total", "todo", "in_progress", "done")}
-    return joined.select(
-        "id",
-        "name",
-        "owner_id",
-        *counts.values(),
-        status_of(F.col("total"), F.col("not_done")).alias("status"),
-    )
-
-
 def label_project_status(c: Column) -> Column:
     """French chart label of a derived project status."""
     return label_codes(c, PROJECT_STATUS_LABELS)
