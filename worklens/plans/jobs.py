@@ -63,6 +63,7 @@ def project_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_summary_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's projects by derived status, zero-filled."""
     return reports.project_summary_by_owner(_snapshot(spark, folder))
 
 
@@ -73,23 +74,28 @@ def task_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_summary_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's tasks (through its projects) by status, zero-filled."""
     return reports.task_summary_by_owner(_snapshot(spark, folder))
 
 
 def project_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects per derived status with French chart labels; empty statuses absent."""
     return reports.project_status_distribution(_snapshot(spark, folder))
 
 
 def project_status_distribution_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's projects per derived status with French chart labels."""
     return reports.project_status_distribution_by_owner(_snapshot(spark, folder))
 
 
 def task_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks per raw status value."""
     use_utc(spark)
     return reports.task_status_distribution(read_tasks(spark, folder))
 
 
 def task_status_distribution_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's tasks per raw status value."""
     return reports.task_status_distribution_by_owner(_snapshot(spark, folder))
 
 
@@ -109,6 +115,7 @@ def daily_activity(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF
 
 
 def daily_activity_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Each account's tasks per day over the trailing 30 days, its 30 newest days."""
     db = _snapshot(spark, folder).replace(tasks=_recent(spark, folder, as_of))
     return reports.daily_activity_by_owner(db, as_of)
 
@@ -119,6 +126,7 @@ def monthly_progress(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_
 
 
 def monthly_progress_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Each account's tasks per month over the trailing 12 months, with those done now."""
     db = _snapshot(spark, folder).replace(tasks=_last_year(spark, folder, as_of))
     return reports.monthly_progress_by_owner(db, as_of)
 
@@ -129,31 +137,38 @@ def ratio_to_peak(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF)
 
 
 def time_buckets(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Every task's creation day and month and its report-window membership."""
     use_utc(spark)
     return reports.time_buckets(read_tasks(spark, folder), as_of)
 
 
 def top_users(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` accounts owning the most tasks, zeros excluded, ties to the lower id."""
     return reports.top_users(_snapshot(spark, folder), k)
 
 
 def project_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's projects with their task counts, largest first, zeros kept."""
     return reports.project_activity(_snapshot(spark, folder))
 
 
 def dashboard_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """The administrator's headline counts: listed projects, all tasks, tasks to do."""
     return reports.dashboard_counters(_snapshot(spark, folder))
 
 
 def dashboard_counters_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's own headline counts."""
     return reports.dashboard_counters_by_owner(_snapshot(spark, folder))
 
 
 def user_task_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload per account: projects, tasks, and tasks done, to do and in progress."""
     return reports.user_task_stats(_snapshot(spark, folder))
 
 
 def share_of_total_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's status shares of its projects and tasks, with running shares."""
     return reports.share_of_total_by_owner(_snapshot(spark, folder))
 
 
@@ -161,48 +176,59 @@ def share_of_total_by_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The administrator's project listing with owner names, newest first."""
     return listings.list_projects(_snapshot(spark, folder))
 
 
 def list_projects_by_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's own project listing, newest first."""
     return listings.list_projects_by_owner(_snapshot(spark, folder))
 
 
 def list_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every task, newest first, with its global position."""
     use_utc(spark)
     return listings.list_tasks(read_tasks(spark, folder))
 
 
 def project_task_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's task list, newest first, for all projects at once."""
     return listings.project_task_lists(_snapshot(spark, folder))
 
 
 def user_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's task listing with project names, newest first."""
     return listings.user_tasks(_snapshot(spark, folder))
 
 
 def list_users(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """The administrator's user directory with counts, lock flag and ISO times; no password hash."""
     return listings.list_users(_snapshot(spark, folder), as_of)
 
 
 def recent_tasks_per_user(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Each account's ``n`` newest tasks with project names."""
     return listings.recent_tasks_per_user(_snapshot(spark, folder), n)
 
 
 def project_preview_per_user(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Each account's first ``n`` projects by id."""
     return listings.project_preview_per_user(_snapshot(spark, folder), n)
 
 
 def status_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Every project's three lanes with counts and tasks newest first; empty lanes as one row."""
     return listings.status_board(_snapshot(spark, folder))
 
 
 def task_dates_display(spark: SparkSession, folder: str) -> DataFrame:
+    """Task creation and due times as ISO text and French dates."""
     use_utc(spark)
     return listings.task_dates_display(read_tasks(spark, folder))
 
 
 def escape_task_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Task titles and descriptions escaped for HTML export."""
     use_utc(spark)
     return listings.escape_task_text(read_tasks(spark, folder))
 
@@ -216,44 +242,54 @@ def _changes(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def validate_project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broken request rule of each project change."""
     return quality.validate_project_changes(_changes(spark, folder, "project_changes"))
 
 
 def validate_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broken request rule of each task change."""
     return quality.validate_task_changes(_changes(spark, folder, "task_changes"))
 
 
 def validate_user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broken request rule of each account change."""
     return quality.validate_user_changes(_changes(spark, folder, "user_changes"))
 
 
 def clean_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested task inserts as they would be stored: typed, trimmed, defaulted."""
     return quality.clean_task_inserts(_changes(spark, folder, "task_changes"))
 
 
 def authorize_project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each project change's actor may act: ok, not_found or forbidden."""
     return quality.authorize_project_changes(_changes(spark, folder, "project_changes"), _snapshot(spark, folder))
 
 
 def authorize_task_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each task change's actor may act on its target: ok, not_found or forbidden."""
     return quality.authorize_task_changes(_changes(spark, folder, "task_changes"), _snapshot(spark, folder))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules of the stored schema broken by the snapshot, one row per table, id and rule."""
     return quality.constraint_violations(_snapshot(spark, folder))
 
 
 def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's address checked and canonicalised so one mailbox compares equal."""
     use_utc(spark)
     return quality.normalize_emails(read_users(spark, folder))
 
 
 def duplicate_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose addresses reach the same mailbox, with the earliest flagged."""
     use_utc(spark)
     return quality.duplicate_accounts(read_users(spark, folder))
 
 
 def lookup_login_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address typed at login with its canonical form and the account it reaches."""
     use_utc(spark)
     return quality.lookup_login_accounts(read_raw(spark, folder, "login_attempts"), read_users(spark, folder))
 
@@ -296,54 +332,67 @@ def apply_changes(
 
 
 def insert_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies project creations; writes the new projects table and the rejects."""
     return apply_changes(spark, folder, "project_changes", "insert")
 
 
 def update_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies project edits field by field; writes the new projects table and the rejects."""
     return apply_changes(spark, folder, "project_changes", "update")
 
 
 def delete_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies project deletions with their tasks; writes the new tables and the rejects."""
     return apply_changes(spark, folder, "project_changes", "delete")
 
 
 def insert_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies task creations; writes the new tasks table and the rejects."""
     return apply_changes(spark, folder, "task_changes", "insert")
 
 
 def update_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies task edits field by field; writes the new tasks table and the rejects."""
     return apply_changes(spark, folder, "task_changes", "update")
 
 
 def set_task_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies board status moves; writes the new tasks table and the rejects."""
     return apply_changes(spark, folder, "task_changes", "set_status")
 
 
 def delete_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies task deletions; writes the new tasks table and the rejects."""
     return apply_changes(spark, folder, "task_changes", "delete")
 
 
 def insert_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies registrations and admin-created accounts; writes the new users table and the rejects."""
     return apply_changes(spark, folder, "user_changes", "insert")
 
 
 def insert_first_admin(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates the first administrator while none exists; writes the users table and the rejects."""
     return apply_changes(spark, folder, "user_changes", "first_admin")
 
 
 def update_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies administrator edits of accounts; writes the new users table and the rejects."""
     return apply_changes(spark, folder, "user_changes", "update")
 
 
 def set_user_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies role grants and removals; writes the new users table and the rejects."""
     return apply_changes(spark, folder, "user_changes", "set_role")
 
 
 def unlock_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies administrator unlocks; writes the new users table and the rejects."""
     return apply_changes(spark, folder, "user_changes", "unlock")
 
 
 def delete_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies account deletions with their projects and tasks; writes the three tables and the rejects."""
     return apply_changes(spark, folder, "user_changes", "delete")
 
 
@@ -375,27 +424,33 @@ def load_requests(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def metered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests that count against the API rate limit."""
     return activity.metered_requests(_requests(spark, folder))
 
 
 def classify_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request's origin and whether the cross-origin rule allows it."""
     return activity.classify_origins(_requests(spark, folder))
 
 
 def ip_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address across both logs: requests, API calls, refused origins, logins, failures, accounts tried."""
     return activity.ip_activity_summary(_requests(spark, folder), _logins(spark, folder))
 
 
 def approx_distinct_ips_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct addresses per day (HyperLogLog++, 1% relative error)."""
     use_utc(spark)
     return activity.approx_distinct_ips_daily(read_raw(spark, folder, "requests"))
 
 
 def approx_top_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses sending at least 0.75% of distinct requests, with their share."""
     return activity.top_ips(_requests(spark, folder))
 
 
 def approx_emails_per_ip(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct accounts tried per address (HyperLogLog++, 1% relative error)."""
     use_utc(spark)
     return activity.approx_emails_per_ip(read_raw(spark, folder, "login_attempts"))
 
@@ -444,22 +499,27 @@ def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def overview_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """The administrator's dashboard overview in one row."""
     return documents.overview_report(_snapshot(spark, folder), as_of)
 
 
 def overview_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Every account's own dashboard overview, one row each."""
     return documents.overview_report_by_owner(_snapshot(spark, folder), as_of)
 
 
 def series_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """The administrator's chart series as labelled rows."""
     return documents.series_report(_snapshot(spark, folder), as_of)
 
 
 def series_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Every account's own chart series as labelled rows."""
     return documents.series_report_by_owner(_snapshot(spark, folder), as_of)
 
 
 def user_profiles(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Every account's profile with all owned projects, their tasks and workload counts."""
     return documents.user_profiles(_snapshot(spark, folder), as_of)
 
 
@@ -501,10 +561,12 @@ def load_users(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def load_projects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed projects table (creation times as UTC timestamps) written and read back."""
     return _load(spark, folder, "projects", out_dir)
 
 
 def load_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed tasks table (due and creation times as UTC timestamps) written and read back."""
     return _load(spark, folder, "tasks", out_dir)
 
 
