@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.times import thirty_day_cutoff, twelve_month_cutoff
 from worklens.model import AS_OF
-from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports
+from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports, sequence
 from worklens.plans import documents
 from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
@@ -575,3 +575,58 @@ def change_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     db = _snapshot(spark, folder)
     sets = {t: read_raw(spark, folder, t) for t in ("user_changes", "project_changes", "task_changes")}
     return changes.reject_summary(db, sets)
+
+
+def apply_change_sets(
+    spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Applies account, project and task changes in that order, each request seeing earlier ones.
+
+    Writes every step's decisions and tables under ``out_dir`` (``steps/``),
+    the final snapshot (``final/``), all rejects (``rejects``: table, seq,
+    reason) and all outcomes (``outcomes``), and returns the outcomes
+    ``table_name, seq, op, outcome, id``.
+    """
+    use_utc(spark)
+    run = out_dir or new_run_dir(spark, "apply_change_sets")
+    db = read_snapshot(spark, folder)
+    parts = []
+
+    def checkpoint(df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def settle(new_db, step: str, names) -> object:
+        write_snapshot(new_db, f"{run}/steps/{step}", names)
+        return new_db.replace(**{n: spark.read.schema(schemas.TYPED[n]).parquet(f"{run}/steps/{step}/{n}") for n in names})
+
+    user_changes = read_raw(spark, folder, "user_changes")
+    for op in sequence.USER_OP_ORDER:
+        decide, build, written, _ = changes.APPLIERS[("user_changes", op)]
+        decided = checkpoint(decide(db, user_changes), f"{run}/steps/users-{op}/decided")
+        new_db = build(db, decided, as_of) if op in ("insert", "first_admin") else build(db, decided)
+        db = settle(new_db, f"users-{op}", written)
+        parts.append(sequence.outcomes(decided, "user_changes"))
+    unknown = user_changes.filter(~F.coalesce(F.col("op").isin(*sequence.USER_OP_ORDER), F.lit(False)))
+    parts.append(sequence.outcomes(unknown.withColumn("outcome", F.lit("invalid")), "user_changes"))
+
+    decided_p, _ = sequence.decide_project_sequence(db, read_raw(spark, folder, "project_changes"))
+    decided_p = checkpoint(decided_p, f"{run}/steps/projects/decided")
+    db = settle(sequence.build_project_sequence(db, decided_p, as_of), "projects", ("projects", "tasks"))
+    parts.append(sequence.outcomes(decided_p, "project_changes"))
+
+    decided_t = checkpoint(
+        sequence.decide_task_sequence(db, read_raw(spark, folder, "task_changes")), f"{run}/steps/tasks/decided"
+    )
+    db = settle(sequence.build_task_sequence(db, decided_t, as_of), "tasks", ("tasks",))
+    parts.append(sequence.outcomes(decided_t, "task_changes"))
+
+    write_snapshot(db, f"{run}/final")
+    all_outcomes = parts[0]
+    for p in parts[1:]:
+        all_outcomes = all_outcomes.unionByName(p)
+    all_outcomes = checkpoint(all_outcomes, f"{run}/outcomes")
+    all_outcomes.filter(F.col("outcome") != "applied").select(
+        "table_name", "seq", F.col("outcome").alias("reason")
+    ).write.mode("overwrite").parquet(f"{run}/rejects")
+    return all_outcomes
