@@ -207,3 +207,19 @@ def test_lockout_rules_on_made_up_rows(spark):
         8: ("malformed", None, None, None),
         9: ("unknown_user", None, None, None),
     }
+
+
+def test_login_limit_worked_example(spark):
+    # made-up login rows of one address, times in seconds
+    s = 1000
+    rows = [(1, 100 * s, True), (2, 110 * s, False), (3, 120 * s, False), (4, 130 * s, False),
+            (5, 140 * s, False), (6, 150 * s, False), (7, 350 * s, True), (8, 400 * s, False)]
+    logins = spark.createDataFrame(
+        [(q, t, "x@example.com", "198.51.100.9", "login", ok) for q, t, ok in rows],
+        "seq long, ts_ms long, email string, ip string, kind string, password_ok boolean",
+    )
+    got = {r.seq: (r.window_start_ms, r.hits, r.throttled) for r in ratelimits.login_rate_limits(logins).collect()}
+    assert got == {
+        1: (100 * s, 1, False), 2: (100 * s, 1, False), 3: (100 * s, 2, False), 4: (100 * s, 3, False),
+        5: (100 * s, 4, False), 6: (100 * s, 5, False), 7: (100 * s, 6, True), 8: (400 * s, 1, False),
+    }
