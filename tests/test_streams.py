@@ -13,10 +13,10 @@ from worklens.plans import jobs
 from worklens.streaming import jobs as streams
 
 
-def _split_by_arrival(table: str, parts: int) -> list[str]:
+def _split_by_arrival(table: str, parts: int, source: str = "sf0.01") -> list[str]:
     """Files holding the table's rows in arrival (seq) order, ``parts`` slices."""
     folder = tempfile.mkdtemp(prefix=f"worklens-{table}-")
-    data = pq.read_table(os.path.join(data_root(), "sf0.01", f"{table}.parquet"))
+    data = pq.read_table(os.path.join(data_root(), source, f"{table}.parquet"))
     data = data.take(data.column("seq").to_numpy().argsort(kind="stable"))
     size = -(-data.num_rows // parts)
     files = []
@@ -35,14 +35,14 @@ def _deliver(files, source, start):
         os.utime(dest, (now + i, now + i))
 
 
-def _run_in_two_goes(spark, job, table, first, parts=5):
-    files = _split_by_arrival(table, parts)
+def _run_in_two_goes(spark, job, table, first, parts=5, folder="sf0.01"):
+    files = _split_by_arrival(table, parts, folder)
     source = tempfile.mkdtemp(prefix="worklens-source-")
     run = tempfile.mkdtemp(prefix="worklens-run-")
     _deliver(files[:first], source, 0)
-    job(spark, os.path.join(data_root(), "sf0.01"), source=source, run_dir=run, max_files=1).count()
+    job(spark, os.path.join(data_root(), folder), source=source, run_dir=run, max_files=1).count()
     _deliver(files[first:], source, first)
-    return job(spark, os.path.join(data_root(), "sf0.01"), source=source, run_dir=run, max_files=1)
+    return job(spark, os.path.join(data_root(), folder), source=source, run_dir=run, max_files=1)
 
 
 def _same(a, b):
@@ -51,6 +51,7 @@ def _same(a, b):
     assert b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "stream, batch, table",
     [
@@ -59,9 +60,9 @@ def _same(a, b):
         (streams.request_rate_limits_stream, jobs.request_rate_limits, "requests"),
     ],
 )
-def test_stream_equals_batch_across_restart(spark, stream, batch, table):
-    got = _run_in_two_goes(spark, stream, table, first=2)
-    _same(got, batch(spark, os.path.join(data_root(), "sf0.01")))
+def test_stream_equals_batch_across_restart(spark, stream, batch, table, folder):
+    got = _run_in_two_goes(spark, stream, table, first=2, folder=folder)
+    _same(got, batch(spark, os.path.join(data_root(), folder)))
 
 
 def test_status_moves_equal_batch_apply(spark):
