@@ -34,3 +34,18 @@ def test_missing_export_is_an_empty_typed_table(spark):
     assert out.count() == 0
     assert out.columns == ["id", "name", "description", "owner_id", "created_at"]
     assert jobs.project_summary(spark, folder).first().asDict() == {"total": 0, "completed": 0, "in_progress": 0, "no_tasks": 0}
+
+
+def test_typed_tasks_prune_by_month(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = tempfile.mkdtemp(prefix="worklens-tasks-")
+    loaded = jobs.load_tasks(spark, folder, out_dir=out)
+    assert loaded.count() == 15000 and "created_month" not in loaded.columns
+    from worklens.sources.snapshot import read_tasks, read_tasks_by_month
+
+    since = dt.datetime(2024, 12, 2)
+    recent = read_tasks_by_month(spark, f"{out}/tasks", created_since=since)
+    want = read_tasks(spark, folder).filter(f"created_at >= TIMESTAMP '2024-12-02 00:00:00'")
+    assert recent.exceptAll(want).count() == 0 and want.exceptAll(recent).count() == 0
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_month" in plan

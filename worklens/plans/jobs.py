@@ -21,6 +21,8 @@ from worklens.plans import documents
 from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
 from worklens.sources.snapshot import (
+    read_tasks_by_month,
+    write_tasks_by_month,
     read_projects,
     read_raw,
     read_snapshot,
@@ -551,6 +553,10 @@ def _load(spark: SparkSession, folder: str, name: str, out_dir: str | None) -> D
     use_utc(spark)
     typed = {"users": read_users, "projects": read_projects, "tasks": read_tasks}[name](spark, folder)
     path = f"{out_dir or new_run_dir(spark, 'load_' + name)}/{name}"
+    if name == "tasks":
+        # the largest table: partitioned by creation month so windowed reports prune it
+        write_tasks_by_month(typed, path)
+        return read_tasks_by_month(spark, path)
     typed.write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.TYPED[name]).parquet(path)
 
@@ -566,7 +572,7 @@ def load_projects(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def load_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Typed tasks table (due and creation times as UTC timestamps) written and read back."""
+    """Typed tasks table (due and creation times as UTC timestamps), written partitioned by creation month."""
     return _load(spark, folder, "tasks", out_dir)
 
 

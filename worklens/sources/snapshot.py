@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from worklens.functions.times import from_epoch_ms, parse_iso_ms, parse_sql_time
 from worklens.model import Snapshot
@@ -114,6 +115,32 @@ def read_typed(spark: SparkSession, folder: str) -> Snapshot:
     )
 
 
+MONTH = "created_month"
+
+
+def write_tasks_by_month(tasks: DataFrame, path: str) -> None:
+    """Write typed tasks partitioned by creation month (``YYYY-MM``), clustered by time in each file."""
+    dated = tasks.withColumn(MONTH, F.date_format(F.col("created_at"), "yyyy-MM"))
+    dated.sortWithinPartitions(MONTH, "created_at").write.mode("overwrite").partitionBy(MONTH).parquet(path)
+
+
+def read_tasks_by_month(spark: SparkSession, path: str, created_since: _dt.datetime | None = None) -> DataFrame:
+    """Typed tasks written by ``write_tasks_by_month``; with ``created_since`` only later ones.
+
+    The month partition filter prunes whole folders and the time filter
+    prunes row groups, before any row is read.
+    """
+    schema = StructType(schemas.TASKS.fields + [StructField(MONTH, StringType())])
+    df = spark.read.schema(schema).parquet(path)
+    if created_since is not None:
+        df = df.filter(
+            (F.col(MONTH) >= F.lit(created_since.strftime("%Y-%m")))
+            & (F.col("created_at") >= F.to_timestamp(F.lit(created_since.strftime("%Y-%m-%d %H:%M:%S") + "Z"),
+                                                     "yyyy-MM-dd HH:mm:ssXXX"))
+        )
+    return df.select(*schemas.TASKS.fieldNames())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
