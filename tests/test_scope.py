@@ -49,3 +49,21 @@ def test_lookup_and_project_tasks(spark):
     assert len(mine) == max(1, db.tasks.filter(F.col("project_id") == first["id"]).count())
     stranger = project_tasks(db, Viewer(-5), keys).filter(F.col("project_id") == first["id"]).collect()
     assert [r["reason"] for r in stranger] == ["forbidden"]
+
+
+def test_no_report_or_listing_has_a_password_column(spark):
+    from worklens.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    lazy = [
+        "overview_report", "overview_report_by_owner", "user_summary", "account_status", "project_summary_by_owner",
+        "task_summary_by_owner", "top_users", "series_report", "series_report_by_owner", "list_projects",
+        "list_projects_by_owner", "list_tasks", "project_task_lists", "user_tasks", "list_users",
+        "recent_tasks_per_user", "project_preview_per_user", "status_board", "user_profiles", "user_task_stats",
+        "share_of_total_by_owner", "dashboard_counters_by_owner", "project_activity", "normalize_emails",
+        "duplicate_accounts", "lookup_login_accounts", "password_policy_audit", "validate_user_changes",
+        "account_lockouts", "constraint_violations",
+    ]
+    for name in lazy:
+        columns = getattr(jobs, name)(spark, folder).schema.simpleString()
+        assert "password" not in columns.replace("password_policy", ""), name
