@@ -43,8 +43,12 @@ def _empty_if_null(c: str, type_: str) -> Column:
 # ---------------------------------------------------------------- overview
 
 
-def overview_report(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """The administrator's overview in one row."""
+def overview_report(db: Snapshot, as_of: _dt.datetime = AS_OF, recent: DataFrame | None = None) -> DataFrame:
+    """The administrator's overview in one row.
+
+    ``recent`` may hold just the tasks of the trailing 30 days (read with the cut
+    pushed to the scan); by default they are filtered from ``db.tasks``.
+    """
     users = reports.user_summary(db.users, as_of).select(
         *[F.col(c).alias(f"users_{c}") for c in ("total", "admins", "locked", "regular")]
     )
@@ -55,12 +59,12 @@ def overview_report(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
         F.col("no_tasks").alias("projects_no_tasks"),
     )
     tasks = reports.task_summary(db.tasks).select(*[F.col(c).alias(f"tasks_{c}") for c in ("total", "todo", "in_progress", "done")])
-    activity = _activity_list(reports.daily_activity(db.tasks, as_of), [])
+    activity = _activity_list(reports.daily_activity(db.tasks if recent is None else recent, as_of), [])
     # four single-row frames
     return users.crossJoin(projects).crossJoin(tasks).crossJoin(activity)
 
 
-def overview_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def overview_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF, recent: DataFrame | None = None) -> DataFrame:
     """Every account's own overview (projects, tasks, recent activity), one row each."""
     projects = reports.project_summary_by_owner(db).select(
         "owner_id",
@@ -72,7 +76,8 @@ def overview_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataF
     tasks = reports.task_summary_by_owner(db).select(
         "owner_id", *[F.col(c).alias(f"tasks_{c}") for c in ("total", "todo", "in_progress", "done")]
     )
-    activity = _activity_list(reports.daily_activity_by_owner(db, as_of), ["owner_id"])
+    recent_db = db if recent is None else db.replace(tasks=recent)
+    activity = _activity_list(reports.daily_activity_by_owner(recent_db, as_of), ["owner_id"])
     return (
         projects.join(tasks, "owner_id", "inner")
         .join(activity, "owner_id", "left")

@@ -502,12 +502,12 @@ def refresh_login_state(spark: SparkSession, folder: str, out_dir: str | None =
 
 def overview_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """The administrator's dashboard overview in one row."""
-    return documents.overview_report(_snapshot(spark, folder), as_of)
+    return documents.overview_report(_snapshot(spark, folder), as_of, recent=_recent(spark, folder, as_of))
 
 
 def overview_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Every account's own dashboard overview, one row each."""
-    return documents.overview_report_by_owner(_snapshot(spark, folder), as_of)
+    return documents.overview_report_by_owner(_snapshot(spark, folder), as_of, recent=_recent(spark, folder, as_of))
 
 
 def series_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
