@@ -146,8 +146,12 @@ def _series_rows(series: str, df: DataFrame, label: str, value: str, extra: dict
                      *[c.alias(n) for n, c in extra.items()])
 
 
-def series_report(db: Snapshot, as_of: _dt.datetime = AS_OF, k: int = 10) -> DataFrame:
-    """The administrator's chart data as labelled rows of four series."""
+def series_report(db: Snapshot, as_of: _dt.datetime = AS_OF, k: int = 10, year: DataFrame | None = None) -> DataFrame:
+    """The administrator's chart data as labelled rows of four series.
+
+    ``year`` may hold just the tasks of the trailing 12 months (read with the cut
+    pushed to the scan); by default they are filtered from ``db.tasks``.
+    """
     none = F.lit(None).cast("long")
     parts = [
         _series_rows("projectsStatus", reports.project_status_distribution(db), "label", "value",
@@ -156,7 +160,8 @@ def series_report(db: Snapshot, as_of: _dt.datetime = AS_OF, k: int = 10) -> Dat
                      {"user_id": none, "completed": none}),
         _series_rows("userActivity", reports.top_users(db, k), "label", "value",
                      {"user_id": F.col("user_id"), "completed": none}),
-        _series_rows("monthlyProgress", reports.monthly_progress(db.tasks, as_of), "month", "tasks_created",
+        _series_rows("monthlyProgress", reports.monthly_progress(db.tasks if year is None else year, as_of),
+                     "month", "tasks_created",
                      {"user_id": none, "completed": F.col("tasks_completed")}),
     ]
     out = parts[0]
@@ -165,7 +170,7 @@ def series_report(db: Snapshot, as_of: _dt.datetime = AS_OF, k: int = 10) -> Dat
     return out.select("series", "label", "user_id", "value", "completed")
 
 
-def series_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
+def series_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF, year: DataFrame | None = None) -> DataFrame:
     """Every account's own chart data as labelled rows."""
     none = F.lit(None).cast("long")
     activity = reports.project_activity(db)
@@ -179,7 +184,7 @@ def series_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFra
         activity.select(
             "owner_id", F.lit("projectActivity").alias("series"), "label", "project_id", "value",
             none.alias("completed")),
-        reports.monthly_progress_by_owner(db, as_of).select(
+        reports.monthly_progress_by_owner(db if year is None else db.replace(tasks=year), as_of).select(
             "owner_id", F.lit("monthlyProgress").alias("series"), F.col("month").alias("label"),
             none.alias("project_id"), F.col("tasks_created").alias("value"), F.col("tasks_completed").alias("completed")),
     ]

@@ -512,12 +512,12 @@ def overview_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.dateti
 
 def series_report(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """The administrator's chart series as labelled rows."""
-    return documents.series_report(_snapshot(spark, folder), as_of)
+    return documents.series_report(_snapshot(spark, folder), as_of, year=_last_year(spark, folder, as_of))
 
 
 def series_report_by_owner(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Every account's own chart series as labelled rows."""
-    return documents.series_report_by_owner(_snapshot(spark, folder), as_of)
+    return documents.series_report_by_owner(_snapshot(spark, folder), as_of, year=_last_year(spark, folder, as_of))
 
 
 def user_profiles(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
