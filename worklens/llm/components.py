@@ -37,26 +37,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     return saved(roots.join(smallest, "root").select("id", "component"), "links")
 
 
-def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of the confirmed links among ids that share a ``bucket``.
 
-    ``members`` has distinct (bucket, id) rows; ``confirm`` keeps the true ones of
-    pairs (a, b), a < b. First each id is compared with the smallest id of its
+    ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
+    id's set; ``confirm`` keeps the pairs (a, b), a < b, whose sets are similar by
+    ``percent`` / 100 or more, which sets of too different size cannot be. First each id is compared with the smallest id of its
     buckets. Only where a bucket then still holds several components are their
     members compared with each other, so a large group of copies costs about one
     comparison a member and no link between separate components is missed.
     """
-    first = saved(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1"), "buckets")
+    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.min_by("size", "id").alias("a_size"), F.count("*").alias("members"))
+    first = saved(first.where("members > 1"), "buckets")
+    alike = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
     shared = saved(members.join(first.select("bucket"), "bucket"), "buckets")
-    stars = shared.join(first, "bucket").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    stars = shared.withColumnsRenamed({"id": "b", "size": "b_size"}).join(first, "bucket")
+    stars = stars.where("a < b").where(alike).select("a", "b").distinct()
     stars = saved(stars, "buckets")
     links = saved(confirm(stars), "buckets")
     parts = connected_components(links)
-    placed = shared.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part"))
+    placed = shared.join(parts, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("part"))
     placed = saved(placed, "buckets")
     open_ = placed.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
     rest = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket"), "buckets")
-    left, right = (rest.select("bucket", F.col("id").alias(n), F.col("part").alias(f"{n}_part")) for n in "ab")
-    pairs = left.join(right, "bucket").where("a < b AND a_part != b_part").select("a", "b").distinct()
+    left, right = (rest.select("bucket", F.col("id").alias(n), F.col("part").alias(f"{n}_part"), F.col("size").alias(f"{n}_size")) for n in "ab")
+    pairs = left.join(right, "bucket").where("a < b AND a_part != b_part").where(alike).select("a", "b").distinct()
     more = confirm(saved(pairs.join(stars, ["a", "b"], "left_anti"), "buckets"))
     return connected_components(links.union(more))

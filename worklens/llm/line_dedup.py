@@ -2,8 +2,7 @@
 
 A line is the set of its character shingles: the nine characters from the start of
 each of its words. Its MinHash signature comes from one hash of each shingle: the
-hashes stand in order on a circle, and a band is the three that follow a fixed
-point. Lines that share a band are compared exactly, and those from a similarity
+hashes stand in order on a circle, and a band is the few that follow a fixed point. Lines that share a band are compared exactly, and those from a similarity
 of 0.8 on are joined to components, of which the earliest line stays.
 
 Everything is a DataFrame expression; line texts never leave their document except
@@ -18,24 +17,37 @@ from pyspark.sql import functions as F
 from worklens.llm.components import linked_components
 from worklens.llm.tables import saved
 
-#: Bands of ``ROWS`` hashes: two lines with similarity 0.8 share one with probability 0.997.
-BANDS, ROWS = 8, 2
+#: Bands of a line. Two lines with similarity 0.8 share one with probability 0.98 or more.
+BANDS = 8
+#: Hashes in a band of short and of long lines. Lines of 13 to 19 shingles take both kinds,
+#: since a similar line may lie on the other side of the border.
+SHORT, LONG = 2, 4
 SHINGLES = r"(?:^|\s)(?=(\S.{0,8}))"
 
 
 def _hashes(line: str):
     shingles = F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
+    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
 
 
-def _bands(hashes: str) -> list:
-    """A key for each band of a sorted list of hashes."""
+def _runs(hashes: str):
+    """For each band the hashes of a sorted list that follow the band's point, from the start again after the last."""
     points = [-(2**63) + k * (2**64 // BANDS) for k in range(BANDS)]
-    keys = []
-    for k, point in enumerate(points):
-        after = F.filter(hashes, lambda h, p=point: h >= F.lit(p)) if k else F.col(hashes)
-        keys.append(F.xxhash64(F.lit(k), F.slice(F.concat(after, F.slice(hashes, 1, ROWS)), 1, ROWS)))
-    return keys
+
+    def after(point: int):
+        return F.filter(hashes, lambda h: h >= F.lit(point))
+
+    return F.array(*(F.slice(F.concat(after(point), F.slice(hashes, 1, LONG)), 1, LONG) for point in points))
+
+
+def _bands(runs: str, size: str):
+    """Keys of the bands that a line of ``size`` shingles takes part in."""
+
+    def keys(length: int):
+        return F.transform(runs, lambda run, band: F.xxhash64(F.lit(length), band, F.slice(run, 1, length)))
+
+    short, long = F.col(size) < 20, F.col(size) > 12
+    return F.when(short & long, F.concat(keys(SHORT), keys(LONG))).when(short, keys(SHORT)).otherwise(keys(LONG))
 
 
 def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -45,13 +57,13 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where(F.col("line").rlike(r"\S"))
         .select("doc_id", "version", "place", "line", F.xxhash64("line").alias("id"))
     )
-    lines = lines.withColumn("hashes", _hashes("line"))
-    lines = saved(lines.select("doc_id", "version", "place", "id", F.array(*_bands("hashes")).alias("bands")), "lines")
+    lines = lines.withColumn("hashes", _hashes("line")).withColumn("size", F.size("hashes")).withColumn("runs", _runs("hashes"))
+    lines = saved(lines.select("doc_id", "version", "place", "id", "size", _bands("runs", "size").alias("bands")), "lines")
 
     where = F.struct("doc_id", "version", "place")
-    distinct = lines.groupBy("id").agg(F.min_by("bands", where).alias("bands"), F.min(where).alias("first"), F.count("*").alias("copies"))
+    distinct = lines.groupBy("id").agg(F.min_by("bands", where).alias("bands"), F.min("size").alias("size"), F.min(where).alias("first"), F.count("*").alias("copies"))
     distinct = saved(distinct, "lines")
-    members = distinct.select(F.explode("bands").alias("bucket"), "id").distinct()
+    members = distinct.select(F.explode(F.array_distinct("bands")).alias("bucket"), "id", "size")
     buckets = saved(members.groupBy("bucket").count().where("count > 1").select("bucket"), "lines")
     members = saved(members.join(buckets, "bucket"), "lines")
 
@@ -68,7 +80,7 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
         both, each = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
         return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
 
-    parts = linked_components(members, confirm)
+    parts = linked_components(members, confirm, percent)
     repeated = distinct.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
     kept = repeated.groupBy("part").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = saved(repeated.select("id", "part").join(saved(kept, "lines"), "part").select("id", "kept"), "lines")

@@ -64,13 +64,13 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _table_members(signed: DataFrame) -> DataFrame:
-    """(bucket, id) for every combined key of two keys that are not a document's own alone."""
-    keys = signed.select("doc_id", F.posexplode("keys").alias("place", "key"))
+    """(bucket, id, size) for every combined key of two keys that are not a document's own alone."""
+    keys = signed.select("doc_id", "n_shingles", F.posexplode("keys").alias("place", "key"))
     common = saved(keys.groupBy("place", "key").count().where("count > 1").select("place", "key"), "near_documents")
     kept = saved(keys.join(common, ["place", "key"]), "near_documents")
-    left = kept.where(F.col("place") < KEYS).select("doc_id", F.xxhash64("place", "key").alias("left"))
+    left = kept.where(F.col("place") < KEYS).select("doc_id", F.col("n_shingles").alias("size"), F.xxhash64("place", "key").alias("left"))
     right = kept.where(F.col("place") >= KEYS).select("doc_id", F.xxhash64("place", "key").alias("right"))
-    return left.join(right, "doc_id").select(F.xxhash64("left", "right").alias("bucket"), F.col("doc_id").alias("id"))
+    return left.join(right, "doc_id").select(F.xxhash64("left", "right").alias("bucket"), F.col("doc_id").alias("id"), "size")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -92,18 +92,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = saved(_table_members(leaders), "near_documents")
     wanted = saved(members.select(F.col("id").alias("doc_id")).distinct(), "near_documents")
     sets = saved(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "near_documents")
-    sizes = saved(leaders.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n_shingles"), "near_documents")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sizes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"{side}_size")), side)
-        pairs = pairs.where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-        both = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
-        return pairs.where(100 * both >= percent * (F.col("a_size") + F.col("b_size") - both)).select("a", "b")
+        both, each = F.size(F.array_intersect("a_set", "b_set")).cast("bigint"), F.size("a_set") + F.size("b_set")
+        return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
 
-    parts = linked_components(members, confirm)
+    parts = linked_components(members, confirm, percent)
     found = (
         signed.join(classes.select("print", "first"), "print", "left")
         .join(parts.select(F.col("id").alias("first"), "component"), "first", "left")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from worklens.llm.words import covered, window_keys, word_keys, words_of
 
 WINDOW = 13
-_CHUNK_CHARS = 16_000_000
+_CHUNK_CHARS = 8_000_000
 _BLOCK_CHARS = 24_000_000
 _LAST = np.iinfo(np.int64).max
 
@@ -71,16 +71,17 @@ def remove_repeated_passages(docs: DataFrame, finish, columns: str, size: int =
             ids.append(doc_id)
             keys.append(np.unique(own))
         found, owner = _first_owners(ids, keys)
-        order = np.lexsort((owner, found % np.uint64(blocks)))
-        found, owner = found[order], owner[order]
-        ends = np.searchsorted(found % np.uint64(blocks), np.arange(blocks, dtype=np.uint64), side="right")
+        block = (found % np.uint64(blocks)).astype(np.int64)
+        order = np.lexsort((owner, block))
+        found, owner, block = found[order], owner[order], block[order]
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
         rows = []
-        for block, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-            first = np.flatnonzero(np.diff(owner[a:b], prepend=-1)) if b > a else np.empty(0, np.int64)
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(block)], strict=False):
+            first = np.flatnonzero(np.diff(owner[a:b], prepend=owner[a] - 1))
             counts = np.diff(first, append=b - a)
-            rows.append((block, key[0].as_py(), found[a:b].tobytes(), owner[a:b][first].tobytes(), counts.astype(np.int32).tobytes()))
+            rows.append((int(block[a]), key[0].as_py(), found[a:b].tobytes(), owner[a:b][first].tobytes(), counts.astype(np.int32).tobytes()))
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["block", "chunk", "keys", "owners", "counts"])
+        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["block", "chunk", "keys", "owners", "counts"])
 
     def answer(table):
         """For each chunk the keys of this block that start in a smaller document elsewhere."""
