@@ -42,17 +42,21 @@ def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
 
     ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
     id's set; ``confirm`` keeps the pairs (a, b), a < b, whose sets are similar by
-    ``percent`` / 100 or more, which sets of too different size cannot be. First each id is compared with the smallest id of its
-    buckets. Only where a bucket then still holds several components are their
+    ``percent`` / 100 or more, which sets of too different size cannot be. First each id is compared with the hub of each of its
+    buckets: the member that shares buckets with the most others, such as the text
+    that copies were made from. Only where a bucket then still holds several components are their
     members compared with each other, so a large group of copies costs about one
     comparison a member and no link between separate components is missed.
     """
-    first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.min_by("size", "id").alias("a_size"), F.count("*").alias("members"))
-    first = saved(first.where("members > 1"), "buckets")
+    common = saved(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
+    shared = saved(members.join(common, "bucket"), "buckets")
+    weights = saved(shared.groupBy("id").agg(F.sum("members").alias("weight")), "buckets")
+    heaviest = F.struct("weight", F.bitwise_not("id"))
+    hubs = shared.join(weights, "id").groupBy("bucket").agg(F.max_by("id", heaviest).alias("a"), F.max_by("size", heaviest).alias("a_size"))
+    hubs = saved(hubs, "buckets")
     alike = f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
-    shared = saved(members.join(first.select("bucket"), "bucket"), "buckets")
-    stars = shared.withColumnsRenamed({"id": "b", "size": "b_size"}).join(first, "bucket")
-    stars = stars.where("a < b").where(alike).select("a", "b").distinct()
+    stars = shared.select("bucket", F.col("id").alias("b"), F.col("size").alias("b_size")).join(hubs, "bucket")
+    stars = stars.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     stars = saved(stars, "buckets")
     links = saved(confirm(stars), "buckets")
     parts = connected_components(links)

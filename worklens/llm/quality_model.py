@@ -158,7 +158,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 4000, sh
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     fitted = rows.select("doc_id", "text", "quality").repartition(1).mapInArrow(fit, "model binary")
-    return pickle.loads(fitted.first()["model"])
+    row = fitted.first()
+    return pickle.loads(row["model"]) if row else train([], np.empty(0, np.int64), shape)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
