@@ -7,7 +7,7 @@ from worklens.session import build_session
 
 TABLES = [
     "users", "projects", "tasks", "user_changes", "project_changes", "task_changes",
-    "login_attempts", "requests",
+    "login_attempts", "requests", "password_candidates",
 ]
 
 
@@ -23,8 +23,6 @@ def spark():
         shuffle_partitions=8,
         extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"},
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

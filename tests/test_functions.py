@@ -36,11 +36,11 @@ def test_email_rules(spark):
 
 def test_iso_dates(spark):
     values = ["2025-01-08", "2025-01-09T17:00:00.000Z", "2025-01-09T17:00+02:00", "2024-02-30", "2025-13-01",
-              "2025-01-09 17:00", "20250109", "2025-01-09T25:00", None, "2024-02-29T23:59:59.5Z"]
+              "2025-01-09 17:00", "20250109", "2025-01-09T25:00", None, "2024-02-29T23:59:59.500Z", "2024-02-29T23:59:59.5Z"]
     got = _one(spark, values, parse_iso_datetime)
     assert got == [
         dt.datetime(2025, 1, 8), dt.datetime(2025, 1, 9, 17), dt.datetime(2025, 1, 9, 15), None, None, None, None,
-        None, None, dt.datetime(2024, 2, 29, 23, 59, 59, 500000),
+        None, None, dt.datetime(2024, 2, 29, 23, 59, 59, 500000), None,
     ]
 
 

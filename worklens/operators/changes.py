@@ -164,10 +164,12 @@ def build_project_deletes(db: Snapshot, decided: DataFrame) -> Snapshot:
 # ---------------------------------------------------------------- tasks
 
 
-def _task_targets(db: Snapshot) -> DataFrame:
+def _task_targets(db: Snapshot, changes: DataFrame) -> DataFrame:
+    """The tasks that ``changes`` name, with their projects' owners; other tasks are dropped before the join."""
+    wanted = changes.select(F.col("id").alias("_tid")).distinct()
     projects = db.projects.select(F.col("id").alias("_pid"), F.col("owner_id").alias("_owner"))
     tasks = db.tasks.select(F.col("id").alias("_tid"), F.col("project_id").alias("_tproject"))
-    return tasks.join(projects, F.col("_tproject") == F.col("_pid"), "left")
+    return tasks.join(wanted, "_tid", "left_semi").join(projects, F.col("_tproject") == F.col("_pid"), "left")
 
 
 def _bad_fields(op_title_required: bool) -> Column:
@@ -210,7 +212,7 @@ def build_task_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = A
 
 def _decide_task_target_op(db: Snapshot, changes: DataFrame, op: str, invalid: Column) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == op), db.users)
-    rows = rows.join(_task_targets(db), F.col("id") == F.col("_tid"), "left")
+    rows = rows.join(_task_targets(db, rows), F.col("id") == F.col("_tid"), "left")
     return rows.withColumn(
         "outcome",
         _first(

@@ -144,3 +144,20 @@ def escape_task_text(tasks: DataFrame) -> DataFrame:
         escape_html(F.col("title")).alias("title_html"),
         escape_html(F.col("description")).alias("description_html"),
     )
+
+
+def overdue_tasks(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Unfinished tasks due before the day of ``as_of``, with their project and the account to remind.
+
+    A missing project or owner leaves its columns null; a task due today is not overdue.
+    """
+    today = F.to_date(ts_literal(as_of))
+    due = F.to_date("due_date")
+    late = db.tasks.filter((F.col("status") != "done") & (F.col("due_date") < F.date_trunc("day", ts_literal(as_of))))
+    late = late.select("id", "title", "status", due.alias("due_day"), F.date_diff(today, due).alias("days_overdue"), "project_id")
+    projects = db.projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"), "owner_id")
+    owners = db.users.select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"), F.col("email").alias("owner_email"))
+    rows = late.join(projects, "project_id", "left").join(owners, "owner_id", "left")
+    return rows.select(
+        "id", "title", "status", "due_day", "days_overdue", "project_id", "project_name", "owner_id", "owner_name", "owner_email"
+    )

@@ -154,6 +154,20 @@ def project_access(changes: DataFrame, db: Snapshot) -> DataFrame:
     return joined.withColumn("decision", decision).drop("_pid", "_owner")
 
 
+def lookup_projects(changes: DataFrame, db: Snapshot) -> DataFrame:
+    """The project each change names, as its actor may see it: the record, ``not_found`` or ``forbidden``.
+
+    Changes without an id are left out. Without access all of the project's values are null.
+    """
+    shown = ["name", "description", "owner_id", "created_at"]
+    projects = db.projects.select(F.col("id").alias("_pid"), *(F.col(c).alias(f"_{c}") for c in shown))
+    asked = changes.filter(F.col("id").isNotNull()).select("seq", "id", "actor_id")
+    rows = with_actor(asked, db.users).join(projects, F.col("id") == F.col("_pid"), "left")
+    decision = F.when(F.col("_pid").isNull(), "not_found").when(~_may_act(F.col("_owner_id")), "forbidden").otherwise("ok")
+    rows = rows.withColumn("decision", decision)
+    return rows.select("seq", "id", "decision", *(F.when(F.col("decision") == "ok", F.col(f"_{c}")).alias(c) for c in shown))
+
+
 def authorize_project_changes(changes: DataFrame, db: Snapshot) -> DataFrame:
     return project_access(changes, db).select("seq", "decision")
 

@@ -297,8 +297,19 @@ def lookup_login_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def password_policy_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Policy violations of the candidate passwords carried by account changes (values never output)."""
-    return quality.string_policy_audit(_changes(spark, folder, "user_changes"), "password_hash", "seq")
+    """Policy violations of every password typed into an account form (values never output; a missing one is empty)."""
+    typed = read_raw(spark, folder, "password_candidates").withColumn("password", F.coalesce("password", F.lit("")))
+    return quality.string_policy_audit(typed, "password", "seq")
+
+
+def lookup_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The project each project change names, as its actor may see it: the record, not found, or forbidden."""
+    return quality.lookup_projects(_changes(spark, folder, "project_changes"), _snapshot(spark, folder))
+
+
+def overdue_tasks(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
+    """Unfinished tasks whose due day has passed, with their project and the account to remind."""
+    return listings.overdue_tasks(_snapshot(spark, folder), as_of)
 
 
 # ---------------------------------------------------------------- bulk changes
@@ -414,25 +425,27 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 def load_login_attempts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated login log written partitioned by day; returns the written table."""
     path = out_dir or new_run_dir(spark, "login_attempts")
-    logs.write_by_day(logs.typed_logins(_logins(spark, folder)), path)
+    use_utc(spark)
+    logs.write_by_day(logs.typed_logins(read_raw(spark, folder, "login_attempts")), path)
     return logs.read_by_day(spark, path, logs.LOGINS_TABLE)
 
 
 def load_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated request log written partitioned by day; returns the written table."""
     path = out_dir or new_run_dir(spark, "requests")
-    logs.write_by_day(logs.typed_requests(_requests(spark, folder)), path)
+    use_utc(spark)
+    logs.write_by_day(logs.typed_requests(read_raw(spark, folder, "requests")), path)
     return logs.read_by_day(spark, path, logs.REQUESTS_TABLE)
 
 
 def metered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct requests that count against the API rate limit."""
-    return activity.metered_requests(_requests(spark, folder))
+    return logs.once_per_seq(activity.metered_requests(read_raw(spark, folder, "requests")))
 
 
 def classify_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct request's origin and whether the cross-origin rule allows it."""
-    return activity.classify_origins(_requests(spark, folder))
+    return logs.once_per_seq(activity.classify_origins(read_raw(spark, folder, "requests")))
 
 
 def ip_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,8 +460,14 @@ def approx_distinct_ips_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_ips(spark: SparkSession, folder: str) -> DataFrame:
-    """Addresses sending at least 0.75% of distinct requests, with their share."""
-    return activity.top_ips(_requests(spark, folder))
+    """Addresses sending at least 0.75% of distinct requests, with their estimated share."""
+    return activity.top_ips(read_raw(spark, folder, "requests"))
+
+
+def api_route_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests and client addresses per day and route of the API."""
+    use_utc(spark)
+    return activity.api_route_usage(read_raw(spark, folder, "requests"))
 
 
 def approx_emails_per_ip(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs never pick a machine-local scratch path: intermediate and output tables
-go under the folder the cluster names in ``spark.checkpoint.dir`` (falling
-back to the SQL warehouse folder), so any executor can read them after a
-restart.
+go under the folder the cluster names in ``spark.checkpoint.dir``, so any executor
+can read them after a restart. Only a local session, which has no other machine,
+falls back to the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -47,8 +47,10 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    if not folder and spark.sparkContext.master.startswith("local["):
         folder = spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return folder.rstrip("/")
 
 

@@ -81,9 +81,17 @@ def typed_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
-    """Write a typed log partitioned by ``day``, rows clustered by day and seq in each file."""
-    df.sortWithinPartitions("day", "seq").write.mode("overwrite").partitionBy("day").parquet(path)
+def write_by_day(df: DataFrame, path: str, parts: int | None = None) -> None:
+    """Write a typed log, redelivered rows once, partitioned by ``day`` with ``parts`` files a day.
+
+    One shuffle by day and a hash of ``seq`` brings copies together and fills each
+    file from one task. By default a month of days takes about as many files as the
+    session has shuffle partitions.
+    """
+    parts = parts or 1 + int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 30
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(parts))).repartition("day", "_part")
+    once = dealt.dropDuplicates(["day", "_part", "seq"]).drop("_part")
+    once.sortWithinPartitions("day", "seq").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def read_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -123,6 +123,9 @@ REQUESTS = _schema(
     ("origin", StringType()),
 )
 
+# Passwords typed into an account form.
+PASSWORD_CANDIDATES = _schema(("seq", LongType()), ("password", StringType()))
+
 RAW = {
     "users": USERS_RAW,
     "projects": PROJECTS_RAW,
@@ -132,5 +135,6 @@ RAW = {
     "task_changes": TASK_CHANGES,
     "login_attempts": LOGIN_ATTEMPTS,
     "requests": REQUESTS,
+    "password_candidates": PASSWORD_CANDIDATES,
 }
 TYPED = {"users": USERS, "projects": PROJECTS, "tasks": TASKS}

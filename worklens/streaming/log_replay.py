@@ -4,9 +4,10 @@ Rows of the login and request logs arrive in ``seq`` order, some up to a
 known lateness behind rows with later event times, yet each row must be
 labelled in event-time order per key. Each micro-batch (``foreachBatch``):
 
-1. drops rows older than the previous watermark: a new row can be at most
-   ``lateness_ms`` behind anything seen before, so such a row can only be a
-   redelivered copy of a row already labelled;
+1. sets rows older than the previous watermark aside in ``late``: a new row is at
+   most ``lateness_ms`` behind anything seen before, so such a row is either a
+   redelivered copy of a labelled row or later than promised (``late_rows`` returns
+   the latter);
 2. adds the rest to the *pending* rows (deduplicated by ``seq``);
 3. advances the watermark to (latest event time seen) − ``lateness_ms`` and
    labels the pending rows behind it with the batch replay, starting each
@@ -92,7 +93,9 @@ class LateLogReplay:
         pending, carry, max_ts = self._load(self._latest_state(before=batch_id))
         new = self.prepare(batch).select(*self.rows_schema.fieldNames())
         if max_ts is not None:
-            new = new.filter(F.col("ts_ms") >= F.lit(max_ts - self.lateness_ms))
+            behind = F.col("ts_ms") < F.lit(max_ts - self.lateness_ms)
+            new.filter(behind).write.mode("overwrite").parquet(f"{self.run_dir}/late/batch_id={batch_id}")
+            new = new.filter(~behind)
         folder = self._state(batch_id)
         pending.unionByName(new).dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{folder}/all")
         rows = self.spark.read.schema(self.rows_schema).parquet(f"{folder}/all")
@@ -127,6 +130,13 @@ class LateLogReplay:
         tail = f"{self.run_dir}/tail/after_batch={latest}"
         self.output(labels).write.mode("overwrite").parquet(tail)
 
+    def late_rows(self) -> DataFrame:
+        """Rows that came later than ``lateness_ms`` allows and therefore have no label."""
+        if not path_exists(self.spark, f"{self.run_dir}/late"):
+            return self.spark.createDataFrame([], self.rows_schema)
+        late = self.spark.read.schema(self.rows_schema).parquet(f"{self.run_dir}/late")
+        return late.dropDuplicates(["seq"]).join(self.results().select("seq"), "seq", "left_anti")
+
     def results(self) -> DataFrame:
         """Final labels: every finished batch plus the tail of the latest flush."""
         latest = self._latest_state()
