@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +35,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     return saved(roots.join(smallest, "root").select("id", "component"), "links")
 
 
-def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Components of the confirmed links among ids that share a ``bucket``.
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar by ``percent`` / 100 or more."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("items").alias(f"{side}_set")), side)
+    both, each = F.size(F.array_intersect("a_set", "b_set")).cast("bigint"), F.size("a_set") + F.size("b_set")
+    return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
+
+
+def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of different parts in ``rows`` (id, part) that can reach the similarity.
+
+    With the items of all sets in one order, rarest first, two similar sets must meet
+    early in both: from their first common item on, each needs as many items as the
+    overlap asks for. Rows that share a long text but differ in enough items of their
+    own never meet, however many they are.
+    """
+    items = saved(sets.join(rows, "id").select("id", "part", F.size("items").alias("size"), F.explode("items").alias("item")), "buckets")
+    common = saved(items.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 1"), "buckets")
+    ranked = items.join(common, "item").groupBy("id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("shared"))
+    places = ranked.select("id", "part", "size", F.posexplode("shared").alias("place", "at"), (F.col("size") - F.size("shared")).alias("alone"))
+    places = places.select("id", "part", "size", "at.item", (F.col("size") - F.col("alone") - F.col("place")).alias("left"))
+    places = saved(places.where(f"100 * left >= {percent} * size"), "buckets")
+    left, right = (places.select("item", *(F.col(c).alias(f"{n}_{c}") for c in ("id", "part", "size", "left"))) for n in "ab")
+    enough = f"{100 + percent} * least(a_left, b_left) >= {percent} * (a_size + b_size)"
+    met = left.join(right, "item").where("a_id < b_id AND a_part != b_part").where(enough)
+    return met.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+
+
+def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of the links among ids that share a ``bucket``.
 
     ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
-    id's set; ``confirm`` keeps the pairs (a, b), a < b, whose sets are similar by
-    ``percent`` / 100 or more, which sets of too different size cannot be. First each id is compared with the hub of each of its
+    id's set, and ``sets`` the whole sets (id, items). Ids are linked when their sets
+    are similar by ``percent`` / 100 or more. First each id is compared with the hub of each of its
     buckets: the member that shares buckets with the most others, such as the text
-    that copies were made from. Only where a bucket then still holds several components are their
-    members compared with each other, so a large group of copies costs about one
-    comparison a member and no link between separate components is missed.
+    that copies were made from. Where a bucket then still holds several components, its
+    members are compared with those they share rare items with. So a large group of copies
+    costs about one comparison a member and no link between separate components is missed.
     """
     common = saved(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     shared = saved(members.join(common, "bucket"), "buckets")
@@ -58,13 +84,10 @@ def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
     stars = shared.select("bucket", F.col("id").alias("b"), F.col("size").alias("b_size")).join(hubs, "bucket")
     stars = stars.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     stars = saved(stars, "buckets")
-    links = saved(confirm(stars), "buckets")
+    links = saved(_similar(stars, sets, percent), "buckets")
     parts = connected_components(links)
-    placed = shared.join(parts, "id", "left").select("bucket", "id", "size", F.coalesce("component", "id").alias("part"))
-    placed = saved(placed, "buckets")
+    placed = saved(shared.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part")), "buckets")
     open_ = placed.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
-    rest = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket"), "buckets")
-    left, right = (rest.select("bucket", F.col("id").alias(n), F.col("part").alias(f"{n}_part"), F.col("size").alias(f"{n}_size")) for n in "ab")
-    pairs = left.join(right, "bucket").where("a < b AND a_part != b_part").where(alike).select("a", "b").distinct()
-    more = confirm(saved(pairs.join(stars, ["a", "b"], "left_anti"), "buckets"))
-    return connected_components(links.union(more))
+    rest = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket").select("id", "part").distinct(), "buckets")
+    pairs = _pairs_by_rare_items(rest, sets, percent).join(stars, ["a", "b"], "left_anti")
+    return connected_components(links.union(_similar(saved(pairs, "buckets"), sets, percent)))

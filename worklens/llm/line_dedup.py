@@ -72,15 +72,9 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
     places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "id")).alias("found"))
     found = texts.join(places, ["doc_id", "version"]).select("lines", F.explode("found").alias("at"))
     sets = found.select("at.id", F.get("lines", F.col("at.place")).alias("line")).dropDuplicates(["id"])
-    sets = saved(sets.select("id", _hashes("line").alias("hashes")), "lines")
+    sets = saved(sets.select("id", _hashes("line").alias("items")), "lines")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("hashes").alias(f"{side}_set")), side)
-        both, each = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
-        return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
-
-    parts = linked_components(members, confirm, percent)
+    parts = linked_components(members, sets, percent)
     repeated = distinct.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
     kept = repeated.groupBy("part").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = saved(repeated.select("id", "part").join(saved(kept, "lines"), "part").select("id", "kept"), "lines")

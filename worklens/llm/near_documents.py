@@ -58,9 +58,9 @@ def _sets(docs: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([shingles(t.as_py()).view(np.int64) for t in batch.column(1)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "id bigint, shingles array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(build, "id bigint, items array<bigint>")
 
 
 def _table_members(signed: DataFrame) -> DataFrame:
@@ -93,13 +93,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     wanted = saved(members.select(F.col("id").alias("doc_id")).distinct(), "near_documents")
     sets = saved(_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["id"]), "near_documents")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-        both, each = F.size(F.array_intersect("a_set", "b_set")).cast("bigint"), F.size("a_set") + F.size("b_set")
-        return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
-
-    parts = linked_components(members, confirm, percent)
+    parts = linked_components(members, sets, percent)
     found = (
         signed.join(classes.select("print", "first"), "print", "left")
         .join(parts.select(F.col("id").alias("first"), "component"), "first", "left")
