@@ -278,20 +278,26 @@ def _new_account_rows(decided: DataFrame, role: Column, name: Column, as_of: _dt
     )
 
 
-def decide_user_inserts(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
-    """Registrations and admin-created accounts; the lowest seq wins a new mailbox."""
-    rows = with_actor(changes.filter(F.col("op") == "insert"), db.users)
+def _insert_rule() -> Column:
+    """Outcome of a new account, given whether its mailbox is ``_taken``."""
     name, email, pw, role = (F.col(c) for c in ("name", "email", "password_hash", "role"))
-    rows = rows.withColumn("_mailbox", F.when(is_valid_email(email), canonical_email(email)))
-    taken = _stored_mailboxes(db.users).select("_mailbox").distinct().withColumn("_taken", F.lit(True))
-    rows = rows.join(taken, "_mailbox", "left")
-    pre = _first(
+    return _first(
         ((F.col("actor_id").isNotNull() & ~F.col("actor_is_admin"))
          | ((role == "admin") & ~F.col("actor_is_admin")), "forbidden"),
         (name.isNull() | _short(name) | ~is_valid_email(email) | pw.isNull() | (pw == "")
          | _bad_enum(role, ROLES), "invalid"),
         (F.col("_taken"), "conflict"),
     )
+
+
+def decide_user_inserts(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Registrations and admin-created accounts; the lowest seq wins a new mailbox."""
+    rows = with_actor(changes.filter(F.col("op") == "insert"), db.users)
+    email = F.col("email")
+    rows = rows.withColumn("_mailbox", F.when(is_valid_email(email), canonical_email(email)))
+    taken = _stored_mailboxes(db.users).select("_mailbox").distinct().withColumn("_taken", F.lit(True))
+    rows = rows.join(taken, "_mailbox", "left")
+    pre = _insert_rule()
     rows = rows.withColumn("outcome", pre)
     winners = (
         rows.filter(F.col("outcome") == "applied")
@@ -311,20 +317,26 @@ def build_user_inserts(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = A
     return db.replace(users=db.users.unionByName(new))
 
 
+def _first_admin_rule() -> Column:
+    """Outcome of a first administrator, given the number of ``_admins`` and whether the mailbox is ``_taken``."""
+    name, email, pw = F.col("name"), F.col("email"), F.col("password_hash")
+    return _first(
+        (F.col("_admins") > 0, "conflict"),
+        (name.isNull() | (name == "") | email.isNull() | (email == "") | pw.isNull() | (pw == "")
+         | ~is_valid_email(email), "invalid"),
+        (F.col("_taken"), "conflict"),
+    )
+
+
 def decide_first_admin(db: Snapshot, changes: DataFrame, with_ids: bool = True) -> DataFrame:
     """Only while no admin exists: the lowest-seq acceptable request creates the first admin."""
     rows = changes.filter(F.col("op") == "first_admin")
     has_admin = db.users.agg(F.count_if(F.col("role") == "admin").alias("_admins"))
-    name, email, pw = F.col("name"), F.col("email"), F.col("password_hash")
+    email = F.col("email")
     rows = rows.crossJoin(has_admin).withColumn("_mailbox", F.when(is_valid_email(email), canonical_email(email)))
     taken = _stored_mailboxes(db.users).select("_mailbox").distinct().withColumn("_taken", F.lit(True))
     rows = rows.join(taken, "_mailbox", "left")
-    pre = _first(
-        (F.col("_admins") > 0, "conflict"),
-        (name.isNull() | (name == "") | email.isNull() | (email == "") | pw.isNull() | (pw == "")
-         | ~is_valid_email(email), "invalid"),
-        (F.col("_taken"), "conflict"),
-    )
+    pre = _first_admin_rule()
     rows = rows.withColumn("outcome", pre)
     winner = rows.filter(F.col("outcome") == "applied").agg(F.min("seq").alias("_winner"))
     rows = rows.crossJoin(winner).withColumn(
@@ -340,10 +352,26 @@ def build_first_admin(db: Snapshot, decided: DataFrame, as_of: _dt.datetime = AS
     return db.replace(users=db.users.unionByName(new))
 
 
+def _update_rule() -> Column:
+    """Outcome of an edit, given the target ``_uid`` and whether another account has the mailbox (``_held``)."""
+    name, email, role, pw = (F.col(c) for c in ("name", "email", "role", "password_hash"))
+    trimmed_name = trim_white(name)
+    nothing = (trimmed_name.isNull() | (trimmed_name == "")) & email.isNull() & role.isNull() & pw.isNull()
+    return _first(
+        (~F.col("actor_is_admin"), "forbidden"),
+        (F.col("id").isNull() | (name.isNotNull() & _short(name)) | (email.isNotNull() & ~is_valid_email(email))
+         | _bad_enum(role, ROLES), "invalid"),
+        (F.col("_uid").isNull(), "not_found"),
+        ((F.col("id") == F.col("actor_id")) & role.isNotNull() & (role != "admin"), "invalid"),
+        (F.col("_held"), "conflict"),
+        (nothing, "invalid"),
+    )
+
+
 def decide_user_updates(db: Snapshot, changes: DataFrame) -> DataFrame:
     """Admin edits with guards; a new mailbox goes to the lowest-seq update that claims it."""
     rows = with_actor(changes.filter(F.col("op") == "update"), db.users)
-    name, email, role, pw = (F.col(c) for c in ("name", "email", "role", "password_hash"))
+    email = F.col("email")
     targets = db.users.select(F.col("id").alias("_uid"))
     rows = rows.join(targets, F.col("id") == F.col("_uid"), "left")
     rows = rows.withColumn("_mailbox", F.when(email.isNotNull() & is_valid_email(email), canonical_email(email)))
@@ -357,17 +385,7 @@ def decide_user_updates(db: Snapshot, changes: DataFrame) -> DataFrame:
         .withColumn("_held", F.lit(True))
     )
     rows = rows.join(other_holder, "seq", "left")
-    trimmed_name = trim_white(name)
-    nothing = (trimmed_name.isNull() | (trimmed_name == "")) & email.isNull() & role.isNull() & pw.isNull()
-    pre = _first(
-        (~F.col("actor_is_admin"), "forbidden"),
-        (F.col("id").isNull() | (name.isNotNull() & _short(name)) | (email.isNotNull() & ~is_valid_email(email))
-         | _bad_enum(role, ROLES), "invalid"),
-        (F.col("_uid").isNull(), "not_found"),
-        ((F.col("id") == F.col("actor_id")) & role.isNotNull() & (role != "admin"), "invalid"),
-        (F.col("_held"), "conflict"),
-        (nothing, "invalid"),
-    )
+    pre = _update_rule()
     rows = rows.withColumn("outcome", pre)
     # among updates still applicable that claim one mailbox, the lowest seq fixes its account
     claims = (
@@ -397,14 +415,19 @@ def build_user_updates(db: Snapshot, decided: DataFrame) -> Snapshot:
     return db.replace(users=_merge(db.users, applied, fields))
 
 
+def _role_rule() -> Column:
+    """Outcome of a role change."""
+    return _first(
+        (~F.col("actor_is_admin"), "forbidden"),
+        (F.col("id").isNull() | ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)), "invalid"),
+    )
+
+
 def decide_user_roles(db: Snapshot, changes: DataFrame) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == "set_role"), db.users)
     return rows.withColumn(
         "outcome",
-        _first(
-            (~F.col("actor_is_admin"), "forbidden"),
-            (F.col("id").isNull() | ~F.coalesce(F.col("role").isin(*ROLES), F.lit(False)), "invalid"),
-        ),
+        _role_rule(),
     )
 
 
@@ -413,11 +436,14 @@ def build_user_roles(db: Snapshot, decided: DataFrame) -> Snapshot:
     return db.replace(users=_merge(db.users, applied, {"role": F.col("role")}))
 
 
+def _unlock_rule() -> Column:
+    """Outcome of an unlock."""
+    return _first((~F.col("actor_is_admin"), "forbidden"), (F.col("id").isNull(), "invalid"))
+
+
 def decide_unlocks(db: Snapshot, changes: DataFrame) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == "unlock"), db.users)
-    return rows.withColumn(
-        "outcome", _first((~F.col("actor_is_admin"), "forbidden"), (F.col("id").isNull(), "invalid"))
-    )
+    return rows.withColumn("outcome", _unlock_rule())
 
 
 def build_unlocks(db: Snapshot, decided: DataFrame) -> Snapshot:
@@ -433,16 +459,21 @@ def build_unlocks(db: Snapshot, decided: DataFrame) -> Snapshot:
     return db.replace(users=users)
 
 
+def _delete_rule() -> Column:
+    """Outcome of a deletion, given the target ``_uid``."""
+    return _first(
+        (~F.col("actor_is_admin"), "forbidden"),
+        (F.col("id").isNull() | (F.col("id") == F.col("actor_id")), "invalid"),
+        (F.col("_uid").isNull(), "not_found"),
+    )
+
+
 def decide_user_deletes(db: Snapshot, changes: DataFrame) -> DataFrame:
     rows = with_actor(changes.filter(F.col("op") == "delete"), db.users)
     rows = rows.join(db.users.select(F.col("id").alias("_uid")), F.col("id") == F.col("_uid"), "left")
     return rows.withColumn(
         "outcome",
-        _first(
-            (~F.col("actor_is_admin"), "forbidden"),
-            (F.col("id").isNull() | (F.col("id") == F.col("actor_id")), "invalid"),
-            (F.col("_uid").isNull(), "not_found"),
-        ),
+        _delete_rule(),
     ).drop("_uid")
 
 
@@ -457,6 +488,16 @@ def build_user_deletes(db: Snapshot, decided: DataFrame) -> Snapshot:
     return db.replace(users=users, projects=projects, tasks=tasks)
 
 
+USER_RULES = {
+    "first_admin": _first_admin_rule,
+    "insert": _insert_rule,
+    "update": _update_rule,
+    "set_role": _role_rule,
+    "unlock": _unlock_rule,
+    "delete": _delete_rule,
+}
+
+
 # ---------------------------------------------------------------- catalogue
 
 # (change table, op) -> (decide, build, tables written, output id column)

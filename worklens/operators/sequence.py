@@ -5,9 +5,7 @@ order, so they are applied in dependency order: accounts, then projects,
 then tasks (an owner exists before its projects, a project before its
 tasks).
 
-* **Accounts** are applied op by op (first administrator, inserts, edits,
-  role changes, unlocks, deletes), each op seeing the accounts left by the
-  previous ones, with the per-op rules of ``worklens.operators.changes``.
+* **Accounts** are decided in ``worklens.operators.account_sequence``.
 * **Projects and tasks** are applied in ``seq`` order exactly. Within these
   phases the only state a request can change for a later one is whether
   its target exists: inserts create rows (with new ids), deletes remove
@@ -24,8 +22,9 @@ tasks).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.isodates import parse_iso_datetime
@@ -33,11 +32,15 @@ from worklens.model import AS_OF, TASK_STATUSES, Snapshot
 from worklens.operators import changes as ch
 from worklens.operators.quality import with_actor
 
-USER_OP_ORDER = ("first_admin", "insert", "update", "set_role", "unlock", "delete")
 PROJECT_OPS = ("insert", "update", "delete")
 TASK_OPS = ("insert", "update", "set_status", "delete")
 
 
+def used_ids(*places: tuple[DataFrame, Column]) -> DataFrame:
+    """The highest ``id`` in each of the given columns."""
+    return reduce(DataFrame.union, (df.agg(F.max(column).cast("long").alias("id")) for df, column in places))
+
+
 def _exists_then(decided_deletes: DataFrame) -> DataFrame:
     """``id, _first_delete``: the lowest seq of an applicable delete per target."""
     return (
@@ -63,9 +66,12 @@ def _timeline_outcome(invalid, forbidden_cond, is_delete):
 # ---------------------------------------------------------------- projects
 
 
-def decide_project_sequence(db: Snapshot, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decided changes of every op, created projects ``id, owner_id, _created_seq``)."""
-    inserts = ch.decide_project_inserts(db, changes)
+def decide_project_sequence(db: Snapshot, changes: DataFrame, used_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(decided changes of every op, created projects ``id, owner_id, _created_seq``).
+
+    New ids are above every one of ``used_ids``.
+    """
+    inserts = ch._assign_ids(ch.decide_project_inserts(db, changes, with_ids=False), used_ids)
     created = inserts.filter(F.col("outcome") == "applied").select(
         F.col("new_id").alias("_pid"), F.col("actor_id").alias("_owner"), F.col("seq").alias("_created_seq")
     )
@@ -107,8 +113,9 @@ def build_project_sequence(db: Snapshot, decided: DataFrame, as_of: _dt.datetime
 # ---------------------------------------------------------------- tasks
 
 
-def decide_task_sequence(db: Snapshot, changes: DataFrame) -> DataFrame:
-    inserts = ch.decide_task_inserts(db, changes)
+def decide_task_sequence(db: Snapshot, changes: DataFrame, used_ids: DataFrame) -> DataFrame:
+    """Decided changes of every op; new ids are above every one of ``used_ids``."""
+    inserts = ch._assign_ids(ch.decide_task_inserts(db, changes, with_ids=False), used_ids)
     created = inserts.filter(F.col("outcome") == "applied").select(
         F.col("new_id").alias("_tid"), F.col("_project").alias("_tproject"), F.col("seq").alias("_created_seq")
     )

@@ -14,9 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklens.functions.text import integer_of
 from worklens.functions.times import thirty_day_cutoff, twelve_month_cutoff
 from worklens.model import AS_OF
-from worklens.operators import activity, changes, listings, lockouts, quality, ratelimits, reports, sequence
+from worklens.operators import account_sequence, activity, changes, listings, lockouts, quality, ratelimits, reports, sequence
 from worklens.plans import documents
 from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
@@ -625,23 +626,30 @@ def apply_change_sets(
         write_snapshot(new_db, f"{run}/steps/{step}", names)
         return new_db.replace(**{n: spark.read.schema(schemas.TYPED[n]).parquet(f"{run}/steps/{step}/{n}") for n in names})
 
-    user_changes = read_raw(spark, folder, "user_changes")
-    for op in sequence.USER_OP_ORDER:
-        decide, build, written, _ = changes.APPLIERS[("user_changes", op)]
-        decided = checkpoint(decide(db, user_changes), f"{run}/steps/users-{op}/decided")
-        new_db = build(db, decided, as_of) if op in ("insert", "first_admin") else build(db, decided)
-        db = settle(new_db, f"users-{op}", written)
-        parts.append(sequence.outcomes(decided, "user_changes"))
-    unknown = user_changes.filter(~F.coalesce(F.col("op").isin(*sequence.USER_OP_ORDER), F.lit(False)))
-    parts.append(sequence.outcomes(unknown.withColumn("outcome", F.lit("invalid")), "user_changes"))
-
-    decided_p, _ = sequence.decide_project_sequence(db, read_raw(spark, folder, "project_changes"))
+    asked = {t: read_raw(spark, folder, f"{t}_changes") for t in ("user", "project", "task")}
+    id_ = F.col("id")
+    actors = [(requests, F.col("actor_id")) for requests in asked.values()]
+    used = {
+        "user": [(db.users, id_), (db.projects, F.col("owner_id")), (asked["user"], id_), *actors],
+        "project": [(db.projects, id_), (db.tasks, F.col("project_id")), (asked["project"], id_), (asked["task"], integer_of(F.col("project_id")))],
+        "task": [(db.tasks, id_), (asked["task"], id_)],
+    }
+    used = {t: checkpoint(sequence.used_ids(*places), f"{run}/steps/used_ids/{t}") for t, places in used.items()}
+
+    decided_u = account_sequence.decide_account_sequence(
+        db, asked["user"], used["user"], lambda df, name: checkpoint(df, f"{run}/steps/accounts/{name}")
+    )
+    decided_u = checkpoint(decided_u, f"{run}/steps/accounts/decided")
+    db = settle(account_sequence.build_account_sequence(db, decided_u, as_of), "accounts", ("users", "projects", "tasks"))
+    parts.append(sequence.outcomes(decided_u, "user_changes"))
+
+    decided_p, _ = sequence.decide_project_sequence(db, asked["project"], used["project"])
     decided_p = checkpoint(decided_p, f"{run}/steps/projects/decided")
     db = settle(sequence.build_project_sequence(db, decided_p, as_of), "projects", ("projects", "tasks"))
     parts.append(sequence.outcomes(decided_p, "project_changes"))
 
     decided_t = checkpoint(
-        sequence.decide_task_sequence(db, read_raw(spark, folder, "task_changes")), f"{run}/steps/tasks/decided"
+        sequence.decide_task_sequence(db, asked["task"], used["task"]), f"{run}/steps/tasks/decided"
     )
     db = settle(sequence.build_task_sequence(db, decided_t, as_of), "tasks", ("tasks",))
     parts.append(sequence.outcomes(decided_t, "task_changes"))
