@@ -271,6 +271,12 @@ def _one_at(c: Column) -> Column:
     return F.size(F.split(c, "@", -1)) == 2
 
 
+def with_mailbox(users: DataFrame) -> DataFrame:
+    """Accounts whose address can be reached, with its ``canonical_email``."""
+    usable = users.filter(F.col("email").isNotNull() & ~has_white(F.col("email")) & _one_at(F.col("email")))
+    return usable.withColumn("canonical_email", canonical_email(F.col("email")))
+
+
 def duplicate_accounts(users: DataFrame) -> DataFrame:
     """Accounts whose canonical mailbox is shared, with group size and the earliest account flagged.
 
@@ -278,8 +284,7 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     input partition), not from a window, so a huge group of copies does not
     land in one task.
     """
-    usable = users.filter(F.col("email").isNotNull() & ~has_white(F.col("email")) & _one_at(F.col("email")))
-    keyed = usable.select("id", "email", "created_at", canonical_email(F.col("email")).alias("canonical_email"))
+    keyed = with_mailbox(users).select("id", "email", "created_at", "canonical_email")
     groups = (
         keyed.groupBy("canonical_email")
         .agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from worklens.functions.text import integer_of
 from worklens.functions.times import thirty_day_cutoff, twelve_month_cutoff
 from worklens.model import AS_OF
-from worklens.operators import account_sequence, activity, changes, listings, lockouts, quality, ratelimits, reports, sequence
+from worklens.operators import account_sequence, activity, changes, cleanup, listings, lockouts, quality, ratelimits, reports, sequence
 from worklens.plans import documents
 from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
@@ -29,6 +29,9 @@ from worklens.sources.snapshot import (
     read_snapshot,
     read_tasks,
     read_users,
+    type_projects,
+    type_tasks,
+    type_users,
     write_snapshot,
 )
 
@@ -663,3 +666,44 @@ def apply_change_sets(
         "table_name", "seq", F.col("outcome").alias("reason")
     ).write.mode("overwrite").parquet(f"{run}/rejects")
     return all_outcomes
+
+
+# ---------------------------------------------------------------- repairs
+
+
+def publish_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Splits the raw exports into a consistent typed snapshot and the rows that break a stored rule.
+
+    Writes ``published`` (typed users, projects and tasks) and ``quarantined`` (raw
+    rows with ``reason``) under ``out_dir``, and returns the quarantined
+    ``table_name, id, reason``. What hangs on a quarantined row is quarantined too.
+    """
+    use_utc(spark)
+    run = out_dir or new_run_dir(spark, "publish_snapshot")
+    judges = {"users": cleanup.judge_users, "projects": cleanup.judge_projects, "tasks": cleanup.judge_tasks}
+    types = {"users": type_users, "projects": type_projects, "tasks": type_tasks}
+    parents, found = [], []
+    for name, judge in judges.items():
+        judge(read_raw(spark, folder, name), *parents).write.parquet(f"{run}/judged/{name}")
+        judged = spark.read.parquet(f"{run}/judged/{name}")
+        kept = judged.where("reason IS NULL").drop("reason")
+        types[name](kept).write.parquet(f"{run}/published/{name}")
+        judged.where("reason IS NOT NULL").write.parquet(f"{run}/quarantined/{name}")
+        parents = [kept]
+        found.append(spark.read.parquet(f"{run}/quarantined/{name}").select(F.lit(name).alias("table_name"), "id", "reason"))
+    return found[0].union(found[1]).union(found[2])
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merges accounts that reach one mailbox into the oldest, which gets their projects.
+
+    Writes the new ``users`` and ``projects`` under ``out_dir`` and returns each
+    merged account's ``id, kept_id, projects_moved``.
+    """
+    run = out_dir or new_run_dir(spark, "merge_duplicate_accounts")
+    users, projects = read_raw(spark, folder, "users"), read_raw(spark, folder, "projects")
+    cleanup.mailbox_merges(users).write.parquet(f"{run}/merges")
+    merges = spark.read.parquet(f"{run}/merges")
+    cleanup.merge_users(users, merges).write.parquet(f"{run}/users")
+    cleanup.merge_owners(projects, merges).write.parquet(f"{run}/projects")
+    return cleanup.merge_report(projects, merges)
