@@ -1,14 +1,14 @@
 import hashlib
 import random
-import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.rows import documents
+from tests.llm.rows import WORDS, documents
 from worklens.llm import passages
 from worklens.llm.components import connected_components
-from worklens.llm.line_dedup import remove_repeated_lines
+from worklens.llm.line_dedup import remove_repeated_lines, shingle_hashes
 from worklens.llm.near_documents import near_duplicates
 from worklens.llm.near_vectors import near_vectors
 from worklens.llm.passages import duplicate_spans, passage_digests, texts_without_repeats
@@ -118,7 +118,29 @@ def test_vectors_match_all_pairs(spark, monkeypatch, spread):
         assert (row["n_links"], row["component_id"]) == ((linked[k].sum() - 1, expected[k]) if k < 150 else (0, k))
 
 
-def test_shingles_of_a_line_begin_at_its_words():
-    from worklens.llm.line_dedup import SHINGLES
+def test_shingles_of_a_line_begin_at_every_character(spark):
+    texts = ["one two three", "short", "日本語😀 の長い行です", "a" * 40]
+    runs = [{t[k : k + 9] for k in range(max(1, len(t) - 8))} for t in texts]
+    lines = spark.createDataFrame([(t, [r.encode("utf-32-be") for r in sorted(own)]) for t, own in zip(texts, runs, strict=True)], "line string, runs array<binary>")
+    expected = F.sort_array(F.transform("runs", lambda run: F.xxhash64(run)))
+    assert lines.where(shingle_hashes("line") == expected).count() == len(texts)
 
-    assert re.findall(SHINGLES, "one two three") == ["one two t", "two three", "three"]
+
+def test_lines_that_only_begin_alike_both_stay(spark):
+    # Made up for the test: unspaced lines, addresses and dates with the same first nine characters.
+    pairs = [
+        ("東京都の天気予報は明日の朝から晴れるでしょう", "東京都の天気予報で大雪の注意が出されました"),
+        ("https://www.example.org/harbour/ferries", "https://www.example.org.invalid/a/list/of/garden/plants"),
+        ("2024-01-02", "2024-01-0356789"),
+    ]
+    rows = [(k, line) for k, line in enumerate(line for pair in pairs for line in pair)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == set(rows)
+
+
+def test_near_lines_are_judged_on_all_their_characters(spark):
+    # The long words differ from their tenth character on, or only in one letter.
+    long = "".join(WORDS)
+    rows = [(1, long), (2, long[:-1] + "x"), (3, long[:9] + long[:8:-1])]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {1: 0, 2: 1, 3: 0}

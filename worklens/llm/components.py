@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.tables import saved
@@ -35,15 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return saved(roots.join(smallest, "root").select("id", "component"), "links")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column]) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar by ``percent`` / 100 or more."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("items").alias(f"{side}_set")), side)
-    both, each = F.size(F.array_intersect("a_set", "b_set")).cast("bigint"), F.size("a_set") + F.size("b_set")
-    return pairs.where(100 * both >= percent * (each - both)).select("a", "b")
+
+    def alike(pair: Column) -> Column:
+        both, each = F.size(F.array_intersect(pair.a, pair.b)).cast("bigint"), F.size(pair.a) + F.size(pair.b)
+        return 100 * both >= percent * (each - both)
+
+    # As an element of an array each pair's sets are made once, however often they are used.
+    made = F.struct(items_of(F.col("a_set")).alias("a"), items_of(F.col("b_set")).alias("b"))
+    return pairs.where(F.exists(F.array(made), alike)).select("a", "b")
 
 
-def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column]) -> DataFrame:
     """Every pair (a, b) of different parts in ``rows`` (id, part) that can reach the similarity.
 
     With the items of all sets in one order, rarest first, two similar sets must meet
@@ -51,7 +59,8 @@ def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int) -> Data
     overlap asks for. Rows that share a long text but differ in enough items of their
     own never meet, however many they are.
     """
-    items = saved(sets.join(rows, "id").select("id", "part", F.size("items").alias("size"), F.explode("items").alias("item")), "buckets")
+    whole = sets.join(rows, "id").select("id", "part", items_of(F.col("items")).alias("items"))
+    items = whole.select("id", "part", F.size("items").alias("size"), F.explode("items").alias("item"))
     common = saved(items.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 1"), "buckets")
     ranked = items.join(common, "item").groupBy("id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("shared"))
     places = ranked.select("id", "part", "size", F.posexplode("shared").alias("place", "at"), (F.col("size") - F.size("shared")).alias("alone"))
@@ -63,11 +72,12 @@ def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int) -> Data
     return met.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
-def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_components(members: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column] = lambda items: items) -> DataFrame:
     """Components of the links among ids that share a ``bucket``.
 
     ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
-    id's set, and ``sets`` the whole sets (id, items). Ids are linked when their sets
+    id's set, and ``sets`` the whole sets (id, items); ``items_of`` makes the array of a set
+    from ``items`` where that is a shorter form, such as a text. Ids are linked when their sets
     are similar by ``percent`` / 100 or more. First each id is compared with the hub of each of its
     buckets: the member that shares buckets with the most others, such as the text
     that copies were made from. Where a bucket then still holds several components, its
@@ -84,10 +94,10 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int) -> Data
     stars = shared.select("bucket", F.col("id").alias("b"), F.col("size").alias("b_size")).join(hubs, "bucket")
     stars = stars.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     stars = saved(stars, "buckets")
-    links = saved(_similar(stars, sets, percent), "buckets")
+    links = saved(_similar(stars, sets, percent, items_of), "buckets")
     parts = connected_components(links)
     placed = saved(shared.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part")), "buckets")
     open_ = placed.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
     rest = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket").select("id", "part").distinct(), "buckets")
-    pairs = _pairs_by_rare_items(rest, sets, percent).join(stars, ["a", "b"], "left_anti")
-    return connected_components(links.union(_similar(saved(pairs, "buckets"), sets, percent)))
+    pairs = _pairs_by_rare_items(rest, sets, percent, items_of).join(stars, ["a", "b"], "left_anti")
+    return connected_components(links.union(_similar(saved(pairs, "buckets"), sets, percent, items_of)))

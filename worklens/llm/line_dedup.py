@@ -1,9 +1,10 @@
 """Keep one copy of each line across all documents, near copies included.
 
-A line is the set of its character shingles: the nine characters from the start of
-each of its words. Its MinHash signature comes from one hash of each shingle: the
-hashes stand in order on a circle, and a band is the few that follow a fixed point. Lines that share a band are compared exactly, and those from a similarity
-of 0.8 on are joined to components, of which the earliest line stays.
+A line is the set of its character shingles: every run of nine characters, or the
+whole line if it is shorter. Its MinHash signature comes from one hash of each
+shingle: the hashes stand in order on a circle, and a band is the few that follow a
+fixed point. Lines that share a band are compared on their whole sets, and those from
+a similarity of 0.8 on are joined to components, of which the earliest line stays.
 
 Everything is a DataFrame expression; line texts never leave their document except
 for candidates.
@@ -11,33 +12,39 @@ for candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.components import linked_components
 from worklens.llm.tables import saved
 
-#: Bands of a line. Two lines with similarity 0.8 share one with probability 0.98 or more.
-BANDS = 8
+#: Bands of a line. Two lines with similarity 0.8 share one with probability 0.998 or more.
+BANDS = 12
 #: Hashes in a band of short and of long lines. Lines of 13 to 19 shingles take both kinds,
 #: since a similar line may lie on the other side of the border.
 SHORT, LONG = 2, 4
-SHINGLES = r"(?:^|\s)(?=(\S.{0,8}))"
+#: Characters in a shingle, and bytes of a character in UTF-32, where each has its place without a search.
+SHINGLE, CHARACTER = 9, 4
+_POINTS = [-(2**63) + k * (2**64 // BANDS) for k in range(BANDS)]
 
 
-def _hashes(line: str):
-    shingles = F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
+def shingle_hashes(line: Column | str) -> Column:
+    """Sorted hashes of the distinct shingles of a line."""
+    width = SHINGLE * CHARACTER
 
+    def hashes(text):
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)), F.lit(CHARACTER))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, F.lit(width))))
 
-def _runs(hashes: str):
-    """For each band the hashes of a sorted list that follow the band's point, from the start again after the last."""
-    points = [-(2**63) + k * (2**64 // BANDS) for k in range(BANDS)]
+    # As an element of an array the encoded line is made once, not for each shingle.
+    return F.sort_array(F.array_distinct(F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0))))
 
-    def after(point: int):
-        return F.filter(hashes, lambda h: h >= F.lit(point))
 
-    return F.array(*(F.slice(F.concat(after(point), F.slice(hashes, 1, LONG)), 1, LONG) for point in points))
+def _runs(hashes: str):
+    """For each band the hashes of a sorted list that follow the band's point, from the start again after the last."""
+    marked = F.sort_array(F.concat(hashes, F.array(*map(F.lit, _POINTS))))
+    circle = F.concat(hashes, F.slice(hashes, 1, LONG))
+    return F.array(*(F.slice(circle, (F.array_position(marked, point) - k).cast("int"), LONG) for k, point in enumerate(_POINTS)))
 
 
 def _bands(runs: str, size: str):
@@ -57,7 +64,7 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where(F.col("line").rlike(r"\S"))
         .select("doc_id", "version", "place", "line", F.xxhash64("line").alias("id"))
     )
-    lines = lines.withColumn("hashes", _hashes("line")).withColumn("size", F.size("hashes")).withColumn("runs", _runs("hashes"))
+    lines = lines.withColumn("hashes", shingle_hashes("line")).withColumn("size", F.size("hashes")).withColumn("runs", _runs("hashes"))
     lines = saved(lines.select("doc_id", "version", "place", "id", "size", _bands("runs", "size").alias("bands")), "lines")
 
     where = F.struct("doc_id", "version", "place")
@@ -71,10 +78,8 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
     places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "id")).alias("found"))
     found = texts.join(places, ["doc_id", "version"]).select("lines", F.explode("found").alias("at"))
-    sets = found.select("at.id", F.get("lines", F.col("at.place")).alias("line")).dropDuplicates(["id"])
-    sets = saved(sets.select("id", _hashes("line").alias("items")), "lines")
-
-    parts = linked_components(members, sets, percent)
+    sets = found.select("at.id", F.get("lines", F.col("at.place")).alias("items")).dropDuplicates(["id"])
+    parts = linked_components(members, saved(sets, "lines"), percent, shingle_hashes)
     repeated = distinct.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
     kept = repeated.groupBy("part").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = saved(repeated.select("id", "part").join(saved(kept, "lines"), "part").select("id", "kept"), "lines")
