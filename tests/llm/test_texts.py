@@ -101,6 +101,15 @@ def test_pages_are_laid_out():
     assert page_text("<div>" * 3000 + "deep<![odd]>") == "deep"
 
 
+def test_all_visible_text_is_kept():
+    assert page_text("<p>a</p><table>one<tbody>two <b>three</b><tr>four<td>cell</table>end") == "a\n\nonetwo threefour\n\ncell\n\nend"
+    assert page_text("<table><tr><b>bold<td>x<td>y</table>") == "bold\n\nx  y"
+    assert page_text("<table><tr><td><table>inner<tr><td>x</table></table>") == "inner\nx"
+    assert page_text("<svg><title>no</title><defs/><desc>no</desc><text>Up</text><text>Down</text></svg> <math><mi>x</mi><mo>=</mo><mn>2</mn></math>") == "Up Down x=2"
+    assert page_text("<head><title>no</title>\n<meta name=a>Hello <b>you</b><p>next") == "Hello you\n\nnext"
+    assert page_text("<head><style>no</style><a href=x>link</a> text<div>block</div>") == "link text\nblock"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, None, 0), (1, "u", "<p>x", 1)], "page_id bigint, url string, html string, text int")
     assert sorted(r["text"] for r in visible_text(pages).collect()) == ["", "x"]

@@ -18,7 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NEVER_SHOWN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+NEVER_SHOWN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
+#: Parts of drawings and formulas that are not drawn.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml".split())
 #: Blocks with an empty line around them, and those that only begin a line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr menu".split())
 PLAIN = frozenset(
@@ -41,6 +45,10 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 ENDS_PARAGRAPH = (SPACED | PLAIN) - {"html", "body", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "option", "optgroup", "legend"}
+#: Elements that hold rows or cells, and what may stand in them; anything else goes in front of the table.
+ROW_HOLDERS = frozenset("table thead tbody tfoot tr".split())
+TABLE_PARTS = frozenset("caption colgroup col thead tbody tfoot tr td th".split())
+IN_TABLE = TABLE_PARTS | {"table", "style", "script", "template"}
 SCOPE = {"td", "th", "table", "caption", "button", "object"}
 #: Deeper elements become siblings, as in browsers.
 _DEEPEST = 200
@@ -75,22 +83,53 @@ class _Builder(HTMLParser):
             if self.open[k].tag in barriers:
                 return
 
+    def add(self, child: Element | str) -> None:
+        """Put ``child`` into the innermost open element, or in front of the table if it cannot stand there."""
+        stray = bool(child.strip(" \t\n\r\f")) if isinstance(child, str) else child.tag not in IN_TABLE
+        if stray and self.open[-1].tag in ROW_HOLDERS:
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag == "table":
+                    siblings = self.open[k - 1].children
+                    siblings.insert(len(siblings) - 1, child)
+                    return
+        self.open[-1].children.append(child)
+
+    def end_strays(self) -> None:
+        """Close what stands in front of the innermost table, as its next part begins."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in ROW_HOLDERS:
+                del self.open[k + 1 :]
+                return
+            if self.open[k].tag in ("td", "th", "caption"):
+                return
+
+    def drawn(self) -> bool:
+        return any(e.tag in ("svg", "math") for e in self.open)
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag in TABLE_PARTS:
+            self.end_strays()
         if tag in ENDS_PARAGRAPH:
             self.end({"p"}, SCOPE)
         if tag in ENDS:
             self.end(*ENDS[tag])
-        if self.open[-1].tag == "head" and (tag in SPACED or tag in PLAIN):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
         element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
+        if tag in UNDRAWN and self.drawn():
+            element.attributes["hidden"] = None
+        elif tag == "text" and self.drawn():
+            self.add(" ")  # each text of a drawing has a place of its own
+        self.add(element)
         if tag not in VOID and len(self.open) < _DEEPEST:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if self.open[-1].tag == tag and tag not in ("svg", "math") and self.drawn():
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -101,7 +140,9 @@ class _Builder(HTMLParser):
     def handle_data(self, data):
         if self.open[-1].tag in ("pre", "textarea") and not self.open[-1].children:
             data = data.removeprefix("\r").removeprefix("\n")
-        self.open[-1].children.append(data)
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
+        self.add(data)
 
 
 def parse_page(html: str) -> Element:
