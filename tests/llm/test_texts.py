@@ -110,6 +110,12 @@ def test_all_visible_text_is_kept():
     assert page_text("<head><style>no</style><a href=x>link</a> text<div>block</div>") == "link text\nblock"
 
 
+def test_lists_count_from_any_number():
+    assert page_text("<ol start=1998><li>a<li>b<li value=3000>c</ol>") == "1998. a\n1999. b\n3000. c"
+    assert page_text("<ol start=-1><li>a<li>b<li>c</ol>") == "-1. a\n0. b\n1. c"
+    assert page_text("<ol start=x><li>a</ol><ul><li value=4>b</ul>") == "1. a\n\n- b"
+
+
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, None, None, 0), (1, "u", "<p>x", 1)], "page_id bigint, url string, html string, text int")
     assert sorted(r["text"] for r in visible_text(pages).collect()) == ["", "x"]

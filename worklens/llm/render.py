@@ -54,6 +54,7 @@ SCOPE = {"td", "th", "table", "caption", "button", "object"}
 _DEEPEST = 200
 _CELL = 60
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,10})(?![0-9])")
 _UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
 
@@ -207,6 +208,12 @@ def _number(value: str | None, usual: int, most: int = 1000) -> int:
     return min(int(value), most) if value and value.strip().isdecimal() else usual
 
 
+def _ordinal(value: str | None, usual: int) -> int:
+    """The number of a list item; one that is no 32-bit number or missing is the usual one."""
+    found = _INTEGER.match(value or "")
+    return int(found[1]) if found and -(2**31) <= int(found[1]) < 2**31 else usual
+
+
 def _hidden(element: Element) -> bool:
     a = element.attributes
     return (
@@ -217,7 +224,7 @@ def _hidden(element: Element) -> bool:
 
 def _walk(element: Element, out: _Lines, seen: bool, keep: bool, level: int) -> None:
     closed = element.tag == "details" and "open" not in element.attributes
-    number = _number(element.attributes.get("start"), 1) if element.tag == "ol" else 0
+    number = _ordinal(element.attributes.get("start"), 1) if element.tag == "ol" else None
     for child in element.children:
         if isinstance(child, str):
             if seen and not closed:
@@ -249,8 +256,11 @@ def _walk(element: Element, out: _Lines, seen: bool, keep: bool, level: int) ->
                 out.block(1)
         else:
             if tag == "li":
-                mark = f"{_number(child.attributes.get('value'), number)}. " if number else "- "
-                number = number and _number(child.attributes.get("value"), number) + 1
+                mark = "- "
+                if number is not None:
+                    number = _ordinal(child.attributes.get("value"), number)
+                    mark = f"{number}. "
+                    number += 1
                 out.mark = mark
                 out.indent += " " * len(mark)
             elif tag in ("dd", "blockquote"):
