@@ -1,12 +1,9 @@
 """Remove passages that an earlier document already has.
 
-Documents are factored against the rest of the corpus as in relative Lempel-Ziv
-parsing: from left to right, each factor is the longest stretch whose every window
-of 13 words also starts in a document with a smaller id. Factors of one window or
-more are duplicate spans; since every window is looked up, those that lie across
-the end of a factor are too.
+Every window of 13 words is looked up by itself in an index of the windows of all
+documents. Words in a window that a document with a smaller id also has are removed.
 
-The reference is an index of window keys in blocks of bounded size. A key is sent
+The index holds window keys in blocks of bounded size. A key is sent
 once for each chunk of documents that has it, however many do, and an answer goes
 back only where a smaller document lies in another chunk. So a passage shared by a
 third of all documents costs one entry a chunk.
