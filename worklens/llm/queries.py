@@ -1,7 +1,7 @@
 """One entry point per operator: ``(spark, folder) -> DataFrame`` over whole tables.
 
-``folder`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and
-``embeddings.parquet``. Tokenizer files come from ``TOKENIZER_DIR``.
+``folder`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet``, ``embeddings.parquet``
+and ``benchmark.parquet``. Tokenizer files come from ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm import archives, bpe, line_dedup, near_documents, near_vectors, packing, passages, quality_model, quality_rules, render
+from worklens.llm import (
+    archives,
+    bpe,
+    lexical_search,
+    line_dedup,
+    mixing,
+    near_documents,
+    near_vectors,
+    packing,
+    passages,
+    quality_model,
+    quality_rules,
+    render,
+    resampling,
+)
 from worklens.llm.tables import read_table, saved
 from worklens.session import new_run_dir
 
@@ -89,3 +103,20 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether the quality rules keep it."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return quality_rules.apply_quality_rules(docs, quality_rules.fit_quality_trees(docs, labels))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mix_all_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of half as many words again as there are takes of every document, sources weighing 3, 1 and 2 in turn."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"), F.array("source"))
+    own = F.get("taken", F.lit(0))
+    return mixed.select("doc_id", "size", own["source_size"].alias("source_size"), own["target"].alias("target"), own["words"].alias("taken"))
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn by how much they look like the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
