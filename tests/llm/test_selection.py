@@ -126,7 +126,7 @@ def test_mix_gives_each_source_its_target(spark, monkeypatch):
     rows = [(k, sentence(k, rng.randrange(1, 60)), rng.choice([["a"], ["b", "a"], ["b"], ["c", None], [None], ["a"]])) for k in range(400)]
     rows += [(400, None, ["a"]), (401, " \n", ["b"]), (402, "no source", None), (403, "no source", []), (None, "no id", ["b", "b"]), (5, *rows[5][1:])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, sources array<string>").withColumn("size", F.lit("clash"))
-    found = mix_sources(docs, F.col("sources")).collect()
+    found = mix_sources(docs, F.col("sources"), percent=100).collect()
     assert len(found) == len(rows)
     given, targets = Counter(), {}
     for row in found:
@@ -136,5 +136,5 @@ def test_mix_gives_each_source_its_target(spark, monkeypatch):
             given[part["source"]] += part["words"]
             targets[part["source"]] = part["target"]
     assert given == {s: round(t) for s, t in targets.items()}
-    assert Counter(map(str, found)) == Counter(map(str, mix_sources(docs.repartition(5), F.col("sources")).collect()))
+    assert Counter(map(str, found)) == Counter(map(str, mix_sources(docs.repartition(5), F.col("sources"), percent=100).collect()))
     assert mix_sources(docs.limit(0), F.col("sources")).count() == 0
