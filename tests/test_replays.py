@@ -2,13 +2,14 @@
 
 import math
 import os
+import random
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
-from worklens.operators import lockouts, ratelimits
+from worklens.operators import lockouts, login_route, ratelimits
 from worklens.operators.replay import segment_at_resets
 from worklens.plans import jobs
 
@@ -89,6 +90,34 @@ def brute_lockouts(logins, users, seeds=None):
     return out, final
 
 
+def brute_responses(logins, users):
+    by_email = dict(zip(users.email, users.id))
+    windows, accounts, out = {}, {}, {}
+    logins = logins.sort_values(["ts_ms", "seq"])
+    for seq, t, email, ip, kind, ok in zip(logins.seq, logins.ts_ms, logins.email, logins.ip, logins.kind, logins.password_ok):
+        canon = canonical(email)
+        uid = None if canon is None else by_email.get(canon)
+        if kind == "unlock":
+            accounts[uid] = 0, 0
+            continue
+        start, hits = windows.get(ip, (t, 0))
+        start, hits = (start, hits + 1) if t < start + 300000 else (t, 1)
+        failures, lock = accounts.get(uid, (0, 0))
+        if hits > 5:
+            out[seq] = 429
+        elif canon is None or uid is None:
+            out[seq] = 400 if canon is None else 401
+        elif lock > t:
+            out[seq] = 423
+        elif ok is True:
+            out[seq], accounts[uid], hits = 200, (0, 0), hits - 1
+        else:
+            out[seq] = 423 if failures >= 2 else 401
+            accounts[uid] = failures + 1, t + 300000 if failures >= 2 else lock
+        windows[ip] = start, hits
+    return out
+
+
 def _ms(ts):
     return None if ts is None or pd.isna(ts) else int(pd.Timestamp(ts).value // 1_000_000)
 
@@ -129,6 +158,29 @@ def test_account_lockouts_match_brute_force(spark, folder):
         assert row == expect[r.seq], (r.seq, row, expect[r.seq])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_login_responses_match_a_row_by_row_replay(spark, folder):
+    logins = _log(folder, "login_attempts")
+    users = pq.read_table(os.path.join(data_root(), folder, "users.parquet")).to_pandas()
+    got = jobs.login_responses(spark, os.path.join(data_root(), folder)).collect()
+    assert {r.seq: r.status for r in got} == brute_responses(logins, users)
+    assert len(got) == (logins.kind == "login").sum()
+
+
+def test_limit_and_lockout_decide_each_other_in_turn(spark):
+    # made-up rows: each account's lock depends on who the shared address had refused before
+    users = pd.DataFrame({"id": range(40), "email": [f"u{k}@example.com" for k in range(40)]})
+    rows, rng = [], random.Random(3)
+    for seq in range(3000):
+        user = rng.randrange(40)
+        rows.append((seq, seq * 4000, f"u{user}@example.com", f"10.0.0.{(user + rng.randrange(2)) % 12}", "login", rng.random() < 0.5))
+    schema = "seq long, ts_ms long, email string, ip string, kind string, password_ok boolean"
+    got = login_route.login_responses(spark.createDataFrame(rows, schema), spark.createDataFrame(users)).collect()
+    logins = pd.DataFrame(rows, columns=["seq", "ts_ms", "email", "ip", "kind", "password_ok"]).astype({"password_ok": object})
+    expected = brute_responses(logins, users)
+    assert {r.seq: r.status for r in got} == expected and set(expected.values()) == {200, 401, 423, 429}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_refresh_login_state_matches_brute_force(spark, folder):
     logins = _log(folder, "login_attempts")

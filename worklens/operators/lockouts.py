@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,7 +62,8 @@ OUTCOME_NAMES = {
 }
 
 
-def _lockout_run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lockout_run(batches: Iterator[pd.DataFrame], keep: tuple[str, ...] = ()) -> Iterator[pd.DataFrame]:
+    """Labels the rows of each account in order; columns named in ``keep`` are passed on."""
     failures, lock = 0, None
     cols = ["ts_ms", "kind", "_ok", "_seed_failures", "_seed_lock", "_segment"]
     for pdf, rows in groups_in_order(batches, "user_id", cols):
@@ -102,6 +104,7 @@ def _lockout_run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "locked_until_ms": pd.Series(out_lock, dtype="Int64"),
                 "attempts_left": pd.Series(out_left, dtype="Int32"),
                 "minutes_left": pd.Series(out_minutes, dtype="Int32"),
+                **{name: pdf[name] for name in keep},
             }
         )
 
@@ -136,6 +139,23 @@ def lockout_carry(labels: DataFrame) -> DataFrame:
     )
 
 
+def replay_accounts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``REPLAY_LABELS`` and the columns in ``keep`` for rows of known accounts.
+
+    ``rows`` has ``seq, ts_ms, user_id, kind, _ok, _seed_failures, _seed_lock``.
+    """
+    segmented = segment_at_resets(
+        rows,
+        "user_id",
+        gap_ms=LOCK_MS,
+        resets_always=F.col("kind") == "unlock",
+        resets_after_gap=(F.col("kind") != "unlock") & F.col("_ok"),
+        not_before="_seed_lock",
+    )
+    schema = StructType([*REPLAY_LABELS.fields, *(rows.schema[name] for name in keep)])
+    return ordered_replay(segmented, "user_id", partial(_lockout_run, keep=keep), schema)
+
+
 def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Label every distinct login row (``REPLAY_LABELS`` columns, lock as epoch ms).
 
@@ -156,15 +176,7 @@ def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None
         "seq", "ts_ms", "user_id", "kind", F.coalesce(F.col("password_ok"), F.lit(False)).alias("_ok"),
         "_seed_failures", "_seed_lock",
     )
-    segmented = segment_at_resets(
-        known,
-        "user_id",
-        gap_ms=LOCK_MS,
-        resets_always=F.col("kind") == "unlock",
-        resets_after_gap=(F.col("kind") != "unlock") & F.col("_ok"),
-        not_before="_seed_lock",
-    )
-    labelled = ordered_replay(segmented, "user_id", _lockout_run, REPLAY_LABELS)
+    labelled = replay_accounts(known)
     # replayed rows drop redelivered copies in the ordered scan; the others here
     unresolved = resolved.filter(F.col("user_id").isNull()).dropDuplicates(["seq"]).select(
         "seq",

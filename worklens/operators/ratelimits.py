@@ -2,23 +2,18 @@
 
 A key's window opens at its first counted row and lasts a fixed length; the
 first row at or after its end opens the next one. This is not a tumbling or
-sliding window (its start depends on the data), so it is replayed in
-order per address with ``worklens.operators.replay``. A quiet gap at least as
-long as the window always opens a fresh window, which is what lets one busy
-address be split into independent segments.
+sliding window (its start depends on the data): ``worklens.operators.windows``
+finds the windows, also those of one busy address, in many tasks. Inside a
+window the counts are running sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from worklens.functions.web import is_metered
-from worklens.operators.replay import groups_in_order, ordered_replay, segment_at_resets
+from worklens.operators.windows import with_windows
 
 # Configured limits.
 REQUEST_LIMIT = 200
@@ -26,79 +21,52 @@ REQUEST_WINDOW_MS = 60_000
 LOGIN_LIMIT = 5
 LOGIN_WINDOW_MS = 5 * 60_000
 
-WINDOW_LABELS = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("ts_ms", LongType()),
-        StructField("ip", StringType()),
-        StructField("window_start_ms", LongType()),
-        StructField("hits", LongType()),
-        StructField("throttled", BooleanType()),
-        StructField("count_after", LongType()),
-    ]
-)
-
-
-def window_labeller(window_ms: int, limit: int, refund_success: bool):
-    """Transition function: label rows with window start, hits and throttling.
-
-    Every row counts on arrival and throttled rows stay counted. With
-    ``refund_success`` a row that was not throttled and whose password was
-    right stops counting for later rows (it still opened its window).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start = end = None
-        count = 0
-        cols = ["ts_ms", "_ok", "_segment", "_seed_start", "_seed_count"]
-        for pdf, rows in groups_in_order(batches, "ip", cols):
-            starts, hits, throttled, after = [], [], [], []
-            for new_group, t, ok, segment, seed_start, seed_count in rows:
-                if new_group:
-                    end = None
-                    # a key's first segment continues the window carried in, if any
-                    if segment == 0 and seed_start is not None and seed_start == seed_start:
-                        start, end, count = int(seed_start), int(seed_start) + window_ms, int(seed_count)
-                if end is None or t >= end:
-                    start, end, count = t, t + window_ms, 0
-                count += 1
-                h = count
-                over = h > limit
-                if refund_success and ok and not over:
-                    count -= 1
-                starts.append(start)
-                hits.append(h)
-                throttled.append(over)
-                after.append(count)
-            yield pd.DataFrame(
-                {
-                    "seq": pdf["seq"],
-                    "ts_ms": pdf["ts_ms"],
-                    "ip": pdf["ip"],
-                    "window_start_ms": pd.Series(starts, dtype="int64"),
-                    "hits": pd.Series(hits, dtype="int64"),
-                    "throttled": pd.Series(throttled, dtype="bool"),
-                    "count_after": pd.Series(after, dtype="int64"),
-                }
-            )
-
-    return run
-
 
 def label_windows(
     rows: DataFrame, window_ms: int, limit: int, refund: bool, seeds: DataFrame | None = None
 ) -> DataFrame:
-    """``WINDOW_LABELS`` for rows ``seq, ts_ms, ip, _ok``, once per distinct ``seq``.
+    """``seq, ts_ms, ip, window_start_ms, hits, throttled, count_after`` for rows ``seq, ts_ms, ip, _ok``.
 
+    Every row counts on arrival and throttled rows stay counted. With ``refund`` a row
+    that was not throttled and whose password was right stops counting for later rows
+    (it still opened its window). Each distinct ``seq`` is labelled once.
     ``seeds`` (``ip, _seed_start, _seed_count``) carries each address's open
     window in from an earlier run; without it every address starts fresh.
     """
+    placed = with_windows(rows, "ip", window_ms, seeds)
     if seeds is None:
-        rows = rows.withColumns({"_seed_start": F.lit(None).cast("long"), "_seed_count": F.lit(None).cast("long")})
+        placed = placed.withColumn("_before", F.lit(0).cast("long"))
+    else:
+        carried = seeds.select("ip", F.col("_seed_start").alias("window_start_ms"), F.col("_seed_count").alias("_before"))
+        placed = placed.join(carried, ["ip", "window_start_ms"], "left").fillna(0, ["_before"])
+    return count_hits(placed, limit, refund).select("seq", "ts_ms", "ip", "window_start_ms", "hits", "throttled", "count_after")
+
+
+def count_hits(placed: DataFrame, limit: int, refund: bool, succeeded: str = "_ok") -> DataFrame:
+    """Rows ``seq, ts_ms, ip, window_start_ms, _before`` and ``succeeded`` with ``hits, throttled, count_after``, once per distinct ``seq``.
+
+    ``_before`` is what the window had counted before its first row here. While refunds
+    last, a row's hits are one more than the earlier failures. The failure that
+    brings the count to the limit ends them: every row after it is throttled and counts.
+    """
+    window = Window.partitionBy("ip", "window_start_ms").orderBy("ts_ms", "seq")
+    once = placed.withColumn("_copy", F.lag("seq").over(window).eqNullSafe(F.col("seq"))).filter(~F.col("_copy"))
+    if refund:
+        earlier = F.sum(F.when(F.col(succeeded), 0).otherwise(1)).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        counted = once.withColumn("_count", F.col("_before") + F.coalesce(earlier, F.lit(0)))
+        refunding = F.sum((F.col("_count") < limit).cast("long")).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        beyond = F.greatest(F.col("_before"), F.lit(limit)) + F.row_number().over(window) - refunding
+        labelled = counted.withColumn("hits", F.when(F.col("_count") < limit, F.col("_count") + 1).otherwise(beyond))
     else:
-        rows = rows.join(seeds, "ip", "left")
-    segmented = segment_at_resets(rows, "ip", gap_ms=window_ms)
-    return ordered_replay(segmented, "ip", window_labeller(window_ms, limit, refund), WINDOW_LABELS)
+        labelled = once.withColumn("hits", F.col("_before") + F.row_number().over(window))
+    over = F.col("hits") > limit
+    refunded = F.lit(refund) & F.col(succeeded) & ~over
+    return labelled.select(
+        *placed.columns,
+        F.col("hits").cast("long").alias("hits"),
+        over.alias("throttled"),
+        (F.col("hits") - refunded.cast("long")).cast("long").alias("count_after"),
+    )
 
 
 def window_carry(labels: DataFrame) -> DataFrame:

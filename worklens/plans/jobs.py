@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from worklens.functions.text import integer_of
 from worklens.functions.times import thirty_day_cutoff, twelve_month_cutoff
 from worklens.model import AS_OF
-from worklens.operators import account_sequence, activity, changes, cleanup, listings, lockouts, quality, ratelimits, reports, sequence
+from worklens.operators import account_sequence, activity, changes, cleanup, listings, lockouts, login_route, quality, ratelimits, reports, sequence
 from worklens.plans import documents
 from worklens.sources import logs, schemas
 from worklens.session import new_run_dir, use_utc
@@ -496,6 +496,11 @@ def login_rate_limits(spark: SparkSession, folder: str) -> DataFrame:
     return ratelimits.login_rate_limits(_raw_log(spark, folder, "login_attempts"))
 
 
+def login_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """HTTP status of every login, address limit and account lockout acting on each other."""
+    return login_route.login_responses(_raw_log(spark, folder, "login_attempts"), read_users(spark, folder))
+
+
 def account_lockouts(spark: SparkSession, folder: str) -> DataFrame:
     """Lockout outcome of every distinct login row, replayed from a clean state."""
     return lockouts.account_lockouts(_raw_log(spark, folder, "login_attempts"), read_users(spark, folder))
