@@ -87,21 +87,23 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
     return saved(gone.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places")), "lines")
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, carried: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (doc_id, text) with one line kept of each component, and ``n_lines`` and ``n_removed``.
 
     The line of the smallest ``doc_id`` stays, then the first in its text. Lines
     without a visible character are left alone, and null texts stay null with no
-    lines. Rows equal in id and text get equal results; other columns are not read.
+    lines. Rows equal in id and text get equal results, and a row without an id keeps its
+    text. Of the other columns those named in ``carried`` are returned too, the rest is not read.
     """
 
     removed = line_decisions(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), percent)
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(removed, ["doc_id", "version"], "left")
+    rows = docs.select("doc_id", "text", *carried, F.xxhash64("text").alias("version")).join(removed, ["doc_id", "version"], "left")
     rows = rows.withColumn("lines", F.split("text", "\n"))
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     left = F.transform(F.array_except(every, F.col("places")), lambda k: F.get("lines", k))
     return rows.select(
         "doc_id",
+        *carried,
         F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("bigint").alias("n_lines"),
         F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("bigint").alias("n_removed"),

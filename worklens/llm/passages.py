@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from worklens.llm.words import covered, window_keys, word_keys, words_of
 
@@ -47,8 +48,8 @@ def duplicate_spans(found: np.ndarray, size: int) -> list[tuple[int, int]]:
     return [(int(a), int(b) + size - 1) for a, b in edges.reshape(-1, 2)]
 
 
-def remove_repeated_passages(docs: DataFrame, finish, columns: str, size: int = WINDOW) -> DataFrame:
-    """``doc_id`` and the values of ``finish(text, words, kept)`` for every row of ``docs``.
+def remove_repeated_passages(docs: DataFrame, finish, columns: str, size: int = WINDOW, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``carried`` and the values of ``finish(text, words, kept)`` for every row of ``docs``.
 
     ``kept`` marks the words outside duplicate spans, and ``columns`` names and types
     what ``finish`` returns. Windows are judged on the texts as given. Rows with equal
@@ -57,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, finish, columns: str, size: int =
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     chunks, blocks = chars // _CHUNK_CHARS + 1, chars // _BLOCK_CHARS + 1
     kind = docs.schema["doc_id"].dataType.simpleString()
-    dealt = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn(
+    dealt = docs.select(F.col("doc_id").cast("bigint"), "text", *carried).withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
     ).repartition(chunks, "chunk")
 
@@ -114,11 +115,13 @@ def remove_repeated_passages(docs: DataFrame, finish, columns: str, size: int =
             rows[k] = finish(texts.column("text")[k].as_py(), words, ~gone)
         kinds = {"bigint": pa.int64(), "string": pa.string()}
         made = [pa.array([r[k] for r in rows], kinds[c.split()[1]]) for k, c in enumerate(columns.split(", "))]
-        return pa.table([texts.column("doc_id"), *made], ["doc_id", *(c.split()[0] for c in columns.split(", "))])
+        kept = ["doc_id", *carried]
+        return pa.table([*(texts.column(c) for c in kept), *made], [*kept, *(c.split()[0] for c in columns.split(", "))])
 
+    schema = StructType([dealt.schema["doc_id"], *(dealt.schema[c] for c in carried), *StructType.fromDDL(columns).fields])
     sent = dealt.groupBy("chunk").applyInArrow(index, "block int, chunk int, keys binary, owners binary, counts binary")
     answers = sent.groupBy("block").applyInArrow(answer, "chunk int, keys binary")
-    judged = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(judge, f"doc_id bigint, {columns}")
+    judged = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(judge, schema)
     return judged.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
@@ -148,6 +151,6 @@ def _cut(text: str | None, words: list[bytes], kept: np.ndarray) -> tuple[str |
     return (b"".join(out).decode("utf-8", "surrogatepass").strip(),)
 
 
-def texts_without_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` without passages that an earlier document has."""
-    return remove_repeated_passages(docs, _cut, "text string")
+def texts_without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``text`` without passages that an earlier document has, and the columns in ``carried``."""
+    return remove_repeated_passages(docs, _cut, "text string", carried=carried)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from worklens.llm.tables import bounded_sample
 from worklens.llm.words import covered, window_keys, word_keys
@@ -146,18 +147,20 @@ def fit_trees(
     return Trees(np.array(out_feature), np.array(out_limit), np.array(out_value), start)
 
 
-def _measured(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    kind = docs.schema[doc_id].dataType.simpleString()
+def _measured(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The counts and features of each text, with ``doc_id`` and the columns in ``carried``."""
+    given = docs.select("doc_id", "text", *(c for c in carried if c != "text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_statistics(t) for t in batch.column(1).to_pylist()]
             counts = [pa.array([r[0][k] for r in rows], pa.int64()) for k in range(len(COUNTS))]
             features = pa.array([r[1] for r in rows], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, features], ["doc_id", *COUNTS, "features"])
+            kept = [batch.column(c) for c in ("doc_id", *carried)]
+            yield pa.RecordBatch.from_arrays([*kept, *counts, features], ["doc_id", *carried, *COUNTS, "features"])
 
-    schema = ", ".join([f"doc_id {kind}", *(f"{c} bigint" for c in COUNTS), "features array<double>"])
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(measure, schema)
+    made = [*(StructField(c, LongType()) for c in COUNTS), StructField("features", ArrayType(DoubleType()))]
+    return given.mapInArrow(measure, StructType([*(given.schema[c] for c in ("doc_id", *carried)), *made]))
 
 
 def fit_quality_trees(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Trees:
@@ -169,26 +172,27 @@ def fit_quality_trees(docs: DataFrame, labels: DataFrame, sample: int = 20_000)
     chosen = bounded_sample(
         labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("key"), "quality"), "key", sample
     )
-    found = docs.join(F.broadcast(chosen.select("key").distinct()), F.col("doc_id") == F.col("key"), "left_semi")
-    rows = _measured(found, "doc_id", "text").select("doc_id", "features")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen.select("key").distinct()), F.col("doc_id") == F.col("key"), "left_semi")
+    rows = _measured(found).select("doc_id", "features")
     table = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("key")).select("doc_id", "quality", "features").toPandas()
     table = table.sort_values(["doc_id", "quality"], kind="stable")
     features = np.array(table.features.tolist(), float).reshape(len(table), len(FEATURES))
     return fit_trees(features, table.quality.to_numpy(float), [FEATURES.index(f) for f in FALLING])
 
 
-def apply_quality_rules(docs: DataFrame, trees: Trees, keep_from: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, trees: Trees, keep_from: float = 0.5, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``score`` and ``kept``.
 
     ``base_failed`` marks texts under 50 words and those in which over half of the
     words stand in repeated three-word runs. The rest is kept from a score of
     ``keep_from``. Missing and empty texts fail the base; repeated rows each get
-    their own result, and other columns of ``docs`` are not read.
+    their own result. Of the other columns of ``docs`` those named in ``carried`` are returned
+    too, the rest is not read.
     """
     score = F.pandas_udf(lambda rows: _scored(trees, rows), "double")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
-        _measured(docs, "doc_id", "text")
+        _measured(docs, carried)
         .withColumn("base_failed", failed)
         .withColumn("score", score("features"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= keep_from))
