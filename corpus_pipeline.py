@@ -14,37 +14,43 @@ from worklens.llm.queries import tokenizer_file
 from worklens.llm.tables import read_table, saved
 
 
-def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the new text of each id; rows that have no text left go."""
-    new = texts.select(F.col("doc_id").alias("new_id"), F.col("text").alias("new_text")).dropDuplicates(["new_id"])
-    joined = docs.join(new, F.col("doc_id") == F.col("new_id")).where(F.col("new_text").rlike(r"\S"))
-    values = {"text": F.col("new_text")}
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one named ``row``, so that no name can clash with an operator's own."""
+    others = [F.col(c).alias(f"column{k}") for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("whole"), *others).alias("row"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from packed ``rows``; ``n_chars`` follows the text."""
+    values = {c: F.col(f"row.column{k}") for k, c in enumerate(docs.columns)} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        values["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
-    return joined.select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
+        values["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(values[c].alias(c) for c in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, each row judged by itself."""
     rules = fit_quality_trees(docs, read_table(spark, sf_dir, "labels"))
-    kept = apply_quality_rules(docs, rules).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return _unpacked(apply_quality_rules(_packed(docs), rules, carried=("text", "row")).where("kept"), docs)
 
 
 def keep_one_of_each_line(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that stand elsewhere; those left without text go."""
-    return _with_texts(docs, remove_repeated_lines(docs))
+    return _unpacked(remove_repeated_lines(_packed(docs), carried=("row",)).where(F.col("text").rlike(r"\S")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, linked from a similarity of 0.8."""
-    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, linked from a similarity of 0.8.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    gone = near_duplicates(docs, percent=80).where("NOT kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those left without text go."""
-    return _with_texts(docs, texts_without_repeats(docs))
+    return _unpacked(texts_without_repeats(_packed(docs), carried=("row",)).where(F.col("text").rlike(r"\S")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
