@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from worklens.operators.ranking import hour_tile, newest_first, rank_within, top_n_per_key
+from worklens.operators.ranking import hour_tile, newest_first, number_all, rank_within, top_n_per_key
 
 
 def _rows(spark):
@@ -43,3 +43,18 @@ def test_top_n_per_key(spark):
     df = _rows(spark)
     got = top_n_per_key(df, ["owner_id"], newest_first(), 3)
     assert got.groupBy("owner_id").count().agg(F.max("count")).first()[0] == 3
+
+
+def test_positions_over_all_rows_split_one_busy_second(spark):
+    # made-up rows, nearly all created in the same second, and some without a time
+    busy = F.to_timestamp(F.lit("2024-05-01 10:00:00"))
+    created = F.when(F.col("id") % 50 == 0, None).when(F.col("id") % 40 == 0, busy + F.expr("INTERVAL 1 HOUR")).otherwise(busy)
+    df = spark.range(5000).withColumn("created_at", created).repartition(6)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    got = number_all(df, newest_first())
+    spark.conf.set(name, "true")
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("long"))
+    assert got.count() == 5000 and got.exceptAll(want.select(*got.columns)).count() == 0
+    assert len(got.inputFiles()) > 4
+    assert number_all(df.limit(0), newest_first()).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from worklens.functions.text import escape_html
 from worklens.functions.times import french_date, iso_text, ts_literal
 from worklens.model import AS_OF, TASK_STATUSES, Snapshot
-from worklens.operators.ranking import hour_tile, newest_first, rank_within, top_n_per_key
+from worklens.operators.ranking import hour_tile, newest_first, number_all, rank_within, top_n_per_key
 from worklens.operators.rollup import owned_by_accounts, per_owner
 from worklens.operators.reports import owner_task_counts
 from worklens.operators.scope import tasks_with_owner
@@ -25,7 +25,7 @@ def list_projects(db: Snapshot) -> DataFrame:
     """Admin project listing: projects with an existing owner, with the owner's name."""
     owners = db.users.select(F.col("id").alias("_uid"), F.col("name").alias("owner_name"))
     rows = db.projects.join(owners, F.col("owner_id") == F.col("_uid"), "inner").drop("_uid")
-    ranked = rank_within(rows, [], newest_first(), [hour_tile("created_at")])
+    ranked = number_all(rows, newest_first())
     return ranked.select("position", "id", "name", "description", "owner_id", "owner_name", "created_at")
 
 
@@ -38,7 +38,7 @@ def list_projects_by_owner(db: Snapshot) -> DataFrame:
 
 def list_tasks(tasks: DataFrame) -> DataFrame:
     """Every task, newest first, numbered globally."""
-    ranked = rank_within(tasks, [], newest_first(), [hour_tile("created_at")])
+    ranked = number_all(tasks, newest_first())
     return ranked.select("position", "id", "project_id", "title", "description", "status", "due_date", "created_at")
 
 
@@ -62,7 +62,7 @@ def list_users(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Admin directory: accounts with project and task counts, lock flag and ISO times; no hash."""
     counts = per_owner(db.users, owner_task_counts(db), ["projects", "tasks"])
     rows = db.users.join(counts, F.col("id") == F.col("owner_id"), "left")
-    ranked = rank_within(rows, [], newest_first(), [hour_tile("created_at")])
+    ranked = number_all(rows, newest_first())
     return ranked.select(
         "position",
         "id",

@@ -2,7 +2,7 @@
 
 ``row_number().over(Window.partitionBy(key).orderBy(...))`` sorts every row
 of a key inside one task, so a hot owner or a busy project serialises the
-whole job, and a global position (no key) runs in a single task. Here the
+whole job. (A position over all rows has no key; see ``number_all``.) Here the
 order is cut into *tiles*: coarse values that sort the same way as the order
 (for a newest-first order, the hour of creation). Three steps:
 
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from worklens.session import new_run_dir
+
 Tile = tuple[Column, bool]  # (expression, ascending)
 
 
@@ -108,6 +110,26 @@ def rank_within(
     )
 
 
+def number_all(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = row_number over all rows in ``order``, which must be total to be deterministic.
+
+    A global sort deals the rows into ranges whose borders Spark takes from a sample of the order's own
+    values, so any number of equal times is split by what follows them in ``order``. The sorted rows are written once with
+    their range and place in it; the rows in earlier ranges complete the position.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "positions")
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    # one row per range, as many as the sort has partitions
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = placed.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + within + 1)
+    return numbered.select(*df.columns, name)
+
+
 def hour_tile(ts: str, ascending: bool = False) -> Tile:
     """Tile for an order that starts with timestamp ``ts``."""
     return (F.date_trunc("hour", F.col(ts)), ascending)

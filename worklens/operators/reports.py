@@ -24,6 +24,7 @@ from worklens.operators.rollup import (
     project_rollup,
     project_status,
     status_counts,
+    status_of,
 )
 
 
@@ -96,6 +97,45 @@ def task_summary(tasks: DataFrame) -> DataFrame:
     )
 
 
+def overview_counts(db: Snapshot) -> DataFrame:
+    """``project_summary`` and ``task_summary`` in one zero-filled row, tasks read once.
+
+    Projects and tasks meet in one aggregate by project, where tasks without a
+    project, or of a missing one, count for the tasks alone.
+    """
+    projects = db.projects.select(F.col("id").alias("project_id"), F.lit(1).alias("projects"), F.lit(None).cast("string").alias("status"))
+    both = projects.unionAll(db.tasks.select("project_id", F.lit(0), "status"))
+    task = F.col("projects") == 0
+    per_project = both.groupBy("project_id").agg(
+        F.sum("projects").alias("projects"),
+        F.count_if(task).alias("total"),
+        F.count_if(task & (F.col("status") != "done")).alias("not_done"),
+        *[F.count_if(task & (F.col("status") == s)).alias(f"tasks_{s}") for s in ("todo", "in_progress", "done")],
+    )
+    state = status_of(F.col("total"), F.col("not_done"))
+    sums = {
+        "projects_total": F.sum("projects"),
+        **{f"projects_{s}": F.sum(F.when(state == s, F.col("projects"))) for s in ("completed", "in_progress", "no_tasks")},
+        "tasks_total": F.sum("total"),
+        **{f"tasks_{s}": F.sum(f"tasks_{s}") for s in ("todo", "in_progress", "done")},
+    }
+    return per_project.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in sums.items()])
+
+
+def overview_counts_by_owner(db: Snapshot) -> DataFrame:
+    """``project_summary_by_owner`` and ``task_summary_by_owner`` in one row per account, tasks read once."""
+    names = ("todo", "in_progress", "done")
+    joined = db.projects.select("id", "owner_id").join(project_rollup(db.tasks), F.col("id") == F.col("project_id"), "left")
+    state = status_of(F.col("total"), F.col("not_done"))
+    counts = joined.groupBy("owner_id").agg(
+        F.count(F.lit(1)).alias("projects_total"),
+        *[F.count_if(state == s).alias(f"projects_{s}") for s in ("completed", "in_progress", "no_tasks")],
+        F.sum("total").alias("tasks_total"),
+        *[F.sum(s).alias(f"tasks_{s}") for s in names],
+    )
+    return per_owner(db.users, counts, counts.columns[1:])
+
+
 def owner_task_counts(db: Snapshot) -> DataFrame:
     """``owner_id, projects, tasks, todo, in_progress, done`` per owner that has projects.
 

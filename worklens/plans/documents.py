@@ -52,37 +52,17 @@ def overview_report(db: Snapshot, as_of: _dt.datetime = AS_OF, recent: DataFrame
     users = reports.user_summary(db.users, as_of).select(
         *[F.col(c).alias(f"users_{c}") for c in ("total", "admins", "locked", "regular")]
     )
-    projects = reports.project_summary(db).select(
-        F.col("total").alias("projects_total"),
-        F.col("completed").alias("projects_completed"),
-        F.col("in_progress").alias("projects_in_progress"),
-        F.col("no_tasks").alias("projects_no_tasks"),
-    )
-    tasks = reports.task_summary(db.tasks).select(*[F.col(c).alias(f"tasks_{c}") for c in ("total", "todo", "in_progress", "done")])
     activity = _activity_list(reports.daily_activity(db.tasks if recent is None else recent, as_of), [])
-    # four single-row frames
-    return users.crossJoin(projects).crossJoin(tasks).crossJoin(activity)
+    # three single-row frames
+    return users.crossJoin(reports.overview_counts(db)).crossJoin(activity)
 
 
 def overview_report_by_owner(db: Snapshot, as_of: _dt.datetime = AS_OF, recent: DataFrame | None = None) -> DataFrame:
     """Every account's own overview (projects, tasks, recent activity), one row each."""
-    projects = reports.project_summary_by_owner(db).select(
-        "owner_id",
-        F.col("total").alias("projects_total"),
-        F.col("completed").alias("projects_completed"),
-        F.col("in_progress").alias("projects_in_progress"),
-        F.col("no_tasks").alias("projects_no_tasks"),
-    )
-    tasks = reports.task_summary_by_owner(db).select(
-        "owner_id", *[F.col(c).alias(f"tasks_{c}") for c in ("total", "todo", "in_progress", "done")]
-    )
+    counts = reports.overview_counts_by_owner(db)
     recent_db = db if recent is None else db.replace(tasks=recent)
     activity = _activity_list(reports.daily_activity_by_owner(recent_db, as_of), ["owner_id"])
-    return (
-        projects.join(tasks, "owner_id", "inner")
-        .join(activity, "owner_id", "left")
-        .select(*projects.columns, *tasks.columns[1:], _empty_if_null("recent_activity", ACTIVITY))
-    )
+    return counts.join(activity, "owner_id", "left").select(*counts.columns, _empty_if_null("recent_activity", ACTIVITY))
 
 
 def _overview_json(row_cols: dict[str, Column], with_users: Column | None) -> Column:
@@ -121,14 +101,17 @@ def _overview_json(row_cols: dict[str, Column], with_users: Column | None) -> Co
     return F.to_json(F.struct(*fields))
 
 
-def overview_documents(db: Snapshot, as_of: _dt.datetime = AS_OF) -> DataFrame:
-    """``viewer_id, report``: each account's dashboard JSON, global for administrators."""
-    admin_report = overview_report(db, as_of)
+def overview_documents(db: Snapshot, as_of: _dt.datetime = AS_OF, recent: DataFrame | None = None) -> DataFrame:
+    """``viewer_id, report``: each account's dashboard JSON, global for administrators.
+
+    ``recent`` is as for ``overview_report``.
+    """
+    admin_report = overview_report(db, as_of, recent)
     admins = db.users.filter(F.col("role") == "admin").select(F.col("id").alias("viewer_id"))
     admin_docs = admins.crossJoin(admin_report).select(
         "viewer_id", _overview_json({c: F.col(c) for c in admin_report.columns}, F.lit(True)).alias("report")
     )
-    own = overview_report_by_owner(db, as_of)
+    own = overview_report_by_owner(db, as_of, recent)
     non_admins = db.users.filter(~F.coalesce(F.col("role") == "admin", F.lit(False))).select(
         F.col("id").alias("owner_id")
     )

@@ -564,7 +564,7 @@ def _write_documents(spark: SparkSession, docs: DataFrame, run: str) -> DataFram
 
 def export_overview_json(spark: SparkSession, folder: str, as_of: _dt.datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Each account's dashboard document, written under ``out_dir``/json."""
-    docs = documents.overview_documents(_snapshot(spark, folder), as_of)
+    docs = documents.overview_documents(_snapshot(spark, folder), as_of, recent=_recent(spark, folder, as_of))
     return _write_documents(spark, docs, out_dir or new_run_dir(spark, "overview_json"))
 
 

@@ -119,9 +119,13 @@ MONTH = "created_month"
 
 
 def write_tasks_by_month(tasks: DataFrame, path: str) -> None:
-    """Write typed tasks partitioned by creation month (``YYYY-MM``), clustered by time in each file."""
+    """Write typed tasks partitioned by creation month (``YYYY-MM``), clustered by time in each file.
+
+    Rows are dealt by ranges of time first, so that a task writes to few months and a busy
+    month is written by several tasks.
+    """
     dated = tasks.withColumn(MONTH, F.date_format(F.col("created_at"), "yyyy-MM"))
-    dated.sortWithinPartitions(MONTH, "created_at").write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    dated.repartitionByRange(MONTH, "created_at", "id").sortWithinPartitions(MONTH, "created_at").write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def read_tasks_by_month(spark: SparkSession, path: str, created_since: _dt.datetime | None = None) -> DataFrame:
