@@ -72,7 +72,9 @@ def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int, items_o
     return met.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
-def linked_components(members: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column] = lambda items: items) -> DataFrame:
+def linked_components(
+    members: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column] = lambda items: items, direct: int = 0
+) -> DataFrame:
     """Components of the links among ids that share a ``bucket``.
 
     ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
@@ -83,6 +85,8 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, items_o
     that copies were made from. Where a bucket then still holds several components, its
     members are compared with those they share rare items with. So a large group of copies
     costs about one comparison a member and no link between separate components is missed.
+    In buckets of at most ``direct`` members every pair is compared instead, which finds the same
+    links at less cost where sets are large and buckets small.
     """
     common = saved(members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     shared = saved(members.join(common, "bucket"), "buckets")
@@ -96,8 +100,17 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, items_o
     stars = saved(stars, "buckets")
     links = saved(_similar(stars, sets, percent, items_of), "buckets")
     parts = connected_components(links)
-    placed = saved(shared.join(parts, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("part")), "buckets")
+    # The pair of a bucket of two was the hub's.
+    placed = shared.where("members > 2").join(parts, "id", "left").select("bucket", "id", "size", "members", F.coalesce("component", "id").alias("part"))
+    placed = saved(placed, "buckets")
     open_ = placed.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
-    rest = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket").select("id", "part").distinct(), "buckets")
-    pairs = _pairs_by_rare_items(rest, sets, percent, items_of).join(stars, ["a", "b"], "left_anti")
+    placed = saved(placed.join(saved(open_.select("bucket"), "buckets"), "bucket"), "buckets")
+    rest = saved(placed.where(F.col("members") > direct).select("id", "part").distinct(), "buckets")
+    pairs = _pairs_by_rare_items(rest, sets, percent, items_of)
+    if direct:
+        few = placed.where(F.col("members") <= direct)
+        left, right = (few.select("bucket", *(F.col(c).alias(f"{n}_{c}") for c in ("id", "part", "size"))) for n in "ab")
+        met = left.join(right, "bucket").where("a_id < b_id AND a_part != b_part").where(alike)
+        pairs = pairs.union(met.select("a_id", "b_id")).distinct()
+    pairs = pairs.join(stars, ["a", "b"], "left_anti")
     return connected_components(links.union(_similar(saved(pairs, "buckets"), sets, percent, items_of)))

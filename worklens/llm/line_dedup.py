@@ -25,6 +25,8 @@ BANDS = 12
 SHORT, LONG = 2, 4
 #: Characters in a shingle, and bytes of a character in UTF-32, where each has its place without a search.
 SHINGLE, CHARACTER = 9, 4
+#: Members of a bucket up to which all its pairs are compared.
+DIRECT = 16
 _POINTS = [-(2**63) + k * (2**64 // BANDS) for k in range(BANDS)]
 
 
@@ -79,7 +81,7 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
     places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "id")).alias("found"))
     found = texts.join(places, ["doc_id", "version"]).select("lines", F.explode("found").alias("at"))
     sets = found.select("at.id", F.get("lines", F.col("at.place")).alias("items")).dropDuplicates(["id"])
-    parts = linked_components(members, saved(sets, "lines"), percent, shingle_hashes)
+    parts = linked_components(members, saved(sets, "lines"), percent, shingle_hashes, direct=DIRECT)
     repeated = distinct.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
     kept = repeated.groupBy("part").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     repeated = saved(repeated.select("id", "part").join(saved(kept, "lines"), "part").select("id", "kept"), "lines")
