@@ -110,6 +110,22 @@ def test_all_visible_text_is_kept():
     assert page_text("<head><style>no</style><a href=x>link</a> text<div>block</div>") == "link text\nblock"
 
 
+@pytest.mark.parametrize("depth", [0, 198, 199, 200, 205, 20_000])
+def test_hidden_parts_stay_hidden_at_any_depth(depth):
+    hidden = "<script>no</script><style>no</style><div hidden>no<p>no</p>no</div><i style='visibility:hidden'>no<p>no</p>no</i>"
+    page = "<div>" * depth + f"a {hidden} b<p>c <b>d</b> e</p><ul><li>f<li>g<p>h</p></ul><div style='display:none'><table><tr><td>no</table></div><img alt=i>"
+    text = page_text(page)
+    assert "no" not in text
+    assert text.split() == "a b c d e - f - g h i".split()
+    assert "c d e" in text.split("\n")
+
+
+def test_only_values_that_browsers_show_are_text():
+    # The values are made up for the test.
+    unseen = "".join(f"<input type={kind} value=no>" for kind in ("password", "Checkbox", "radio", "file", "range", "color", "hidden", "image"))
+    assert page_text(unseen + "<input value=a> <input type=submit value=b> <input type=image alt=c value=no>") == "a b c"
+
+
 def test_lists_count_from_any_number():
     assert page_text("<ol start=1998><li>a<li>b<li value=3000>c</ol>") == "1998. a\n1999. b\n3000. c"
     assert page_text("<ol start=-1><li>a<li>b<li>c</ol>") == "-1. a\n0. b\n1. c"

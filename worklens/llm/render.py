@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import textwrap
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -52,6 +53,8 @@ IN_TABLE = TABLE_PARTS | {"table", "style", "script", "template"}
 SCOPE = {"td", "th", "table", "caption", "button", "object"}
 #: Deeper elements become siblings, as in browsers.
 _DEEPEST = 200
+#: Fields whose value browsers do not show as text.
+VALUE_UNSEEN = frozenset("password checkbox radio file range color".split())
 _CELL = 60
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,10})(?![0-9])")
@@ -71,41 +74,73 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.at: dict[str, list[int]] = defaultdict(list)  # places in ``open`` by tag
+        self.places: list[Element] = []  # for open elements below the deepest level: what takes their content
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place in ``open`` of the innermost element among ``tags``; 0 if there is none."""
+        return max((self.at[t][-1] for t in tags if self.at.get(t)), default=0)
+
+    def close_from(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.at[element.tag].pop()
+        del self.open[place:]
+        del self.places[max(0, place - _DEEPEST) :]
+
     def end(self, tags: set[str], barriers: set[str]) -> None:
         """Close the innermost open element among ``tags``, and all within it."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                del self.open[k:]
-                return
-            if self.open[k].tag in barriers:
-                return
+        place = self.innermost(tags)
+        if place and place >= self.innermost(barriers):
+            self.close_from(place)
 
     def add(self, child: Element | str) -> None:
         """Put ``child`` into the innermost open element, or in front of the table if it cannot stand there."""
+        if self.places:
+            self.add_below(child)
+            return
         stray = bool(child.strip(" \t\n\r\f")) if isinstance(child, str) else child.tag not in IN_TABLE
-        if stray and self.open[-1].tag in ROW_HOLDERS:
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k].tag == "table":
-                    siblings = self.open[k - 1].children
-                    siblings.insert(len(siblings) - 1, child)
-                    return
-        self.open[-1].children.append(child)
+        table = self.innermost(["table"])
+        if stray and table and self.open[-1].tag in ROW_HOLDERS:
+            siblings = self.open[table - 1].children
+            siblings.insert(len(siblings) - 1, child)
+        else:
+            self.open[-1].children.append(child)
+
+    def add_below(self, child: Element | str) -> None:
+        """Put ``child`` where the content of the innermost element goes, or after what has come since."""
+        siblings, place = self.open[_DEEPEST - 1].children, self.places[-1]
+        if isinstance(child, Element) and child.tag not in VOID:
+            siblings.append(_as_within(place, child))
+            return
+        if not siblings or siblings[-1] is not place:
+            place = _as_within(place, Element("pre" if place.tag in ("pre", "textarea") else "div", {}))
+            siblings.append(place)
+            self.places[-1] = place
+        place.children.append(child)
+
+    def enter(self, element: Element) -> None:
+        """Add ``element`` and open it."""
+        below = len(self.open) >= _DEEPEST
+        if below and self.places and not _has_own_look(element):
+            self.places.append(self.places[-1])
+        else:
+            self.add(element)
+            if below:
+                self.places.append(element)
+        self.at[element.tag].append(len(self.open))
+        self.open.append(element)
 
     def end_strays(self) -> None:
         """Close what stands in front of the innermost table, as its next part begins."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in ROW_HOLDERS:
-                del self.open[k + 1 :]
-                return
-            if self.open[k].tag in ("td", "th", "caption"):
-                return
+        holder = self.innermost(ROW_HOLDERS)
+        if holder > self.innermost(("td", "th", "caption")):
+            self.close_from(holder + 1)
 
     def drawn(self) -> bool:
-        return any(e.tag in ("svg", "math") for e in self.open)
+        return bool(self.at.get("svg") or self.at.get("math"))
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
@@ -117,20 +152,21 @@ class _Builder(HTMLParser):
         if tag in ENDS:
             self.end(*ENDS[tag])
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         element = Element(tag, dict(attrs))
         if tag in UNDRAWN and self.drawn():
             element.attributes["hidden"] = None
         elif tag == "text" and self.drawn():
             self.add(" ")  # each text of a drawing has a place of its own
-        self.add(element)
-        if tag not in VOID and len(self.open) < _DEEPEST:
-            self.open.append(element)
+        if tag in VOID:
+            self.add(element)
+        else:
+            self.enter(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if self.open[-1].tag == tag and tag not in ("svg", "math") and self.drawn():
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -142,7 +178,7 @@ class _Builder(HTMLParser):
         if self.open[-1].tag in ("pre", "textarea") and not self.open[-1].children:
             data = data.removeprefix("\r").removeprefix("\n")
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.add(data)
 
 
@@ -222,6 +258,22 @@ def _hidden(element: Element) -> bool:
     )
 
 
+def _has_own_look(element: Element) -> bool:
+    """Whether an element shows its content in another way than the one around it."""
+    return element.tag in SPACED or element.tag in PLAIN or element.tag == "textarea" or "style" in element.attributes or _hidden(element)
+
+
+def _as_within(outer: Element, child: Element) -> Element:
+    """``child``, to stand beside ``outer``, with what it would inherit within it."""
+    if _hidden(outer) or (outer.tag == "details" and "open" not in outer.attributes and child.tag != "summary"):
+        child.attributes["hidden"] = None
+    said = _VISIBILITY.search(outer.attributes.get("style") or "")
+    own = child.attributes.get("style") or ""
+    if said and not _VISIBILITY.search(own):
+        child.attributes["style"] = f"{own};{said[0]}"
+    return child
+
+
 def _walk(element: Element, out: _Lines, seen: bool, keep: bool, level: int) -> None:
     closed = element.tag == "details" and "open" not in element.attributes
     number = _ordinal(element.attributes.get("start"), 1) if element.tag == "ol" else None
@@ -242,8 +294,9 @@ def _walk(element: Element, out: _Lines, seen: bool, keep: bool, level: int) ->
                 out.gap = max(out.gap, 2 if out.lines else 0)
             continue
         if tag in ("img", "input"):
-            label = child.attributes.get("alt" if tag == "img" else "value")
-            if shown and label:
+            kind = (child.attributes.get("type") or "").strip().lower() if tag == "input" else "image"
+            label = child.attributes.get("alt" if kind == "image" else "value")
+            if shown and label and kind not in VALUE_UNSEEN:
                 out.text(label, False)
             continue
         gap = 2 if tag in SPACED and not (level and tag in ("ul", "ol", "menu")) else 1 if tag in SPACED or tag in PLAIN else 0
