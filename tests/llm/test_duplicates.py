@@ -118,6 +118,14 @@ def test_vectors_match_all_pairs(spark, monkeypatch, spread):
         assert (row["n_links"], row["component_id"]) == ((linked[k].sum() - 1, expected[k]) if k < 150 else (0, k))
 
 
+def test_vectors_are_linked_at_every_length(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, 2.1]), (4, [1.0, 2.0, 0.0]), (5, [2.0, 4.0, 0.1]), (6, [0.0, 0.0, 1.0]), (7, [3.0]), (8, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+    assert near_vectors(table.where("vec_id < 0")).collect() == []
+
+
 def test_shingles_of_a_line_begin_at_every_character(spark):
     texts = ["one two three", "short", "日本語😀 の長い行です", "a" * 40]
     runs = [{t[k : k + 9] for k in range(max(1, len(t) - 8))} for t in texts]

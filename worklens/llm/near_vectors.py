@@ -132,26 +132,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample: int = 8192) ->
     """Per row of ``vectors`` (vec_id, embedding): ``n_links``, ``component_id`` and ``kept``.
 
     Rows are linked from ``cosine`` on. Null and zero vectors and those with null or
-    non-finite parts stay alone, as do vectors of a length other than the commonest.
+    non-finite parts stay alone. Vectors of different lengths have no cosine and are
+    never linked; those of each length are joined by themselves.
     Equal vectors are joined once and count as many times as they occur. The axes and
-    ranges are fitted to ``sample`` vectors at most; they affect speed only.
+    ranges are fitted to ``sample`` vectors of a length at most; they affect speed only.
     """
-    spark = vectors.sparkSession
     read = saved(_usable(vectors), "near_vectors")
     usable = read.where("vector IS NOT NULL AND vec_id IS NOT NULL")
-    width = usable.groupBy(F.length("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = width["width"] if width else 8
-    distinct = saved(
-        usable.where(F.length("vector") == width).groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("rows")), "near_vectors"
-    )
-    total = distinct.count()
-    seen = [np.frombuffer(r["vector"]) for r in bounded_sample(distinct.select("first", "vector"), "first", sample).collect()]
-    seen = unit(np.array(seen)) if seen else np.zeros((0, width // 8))
-    if total:
-        spaces = Subspaces(seen, cosine, int(min(_RANGES, total // _CHUNK + 1)))
-        found = saved(_joined(distinct, spaces, cosine), "near_vectors")
-    else:
-        found = spark.createDataFrame([], "id bigint, links bigint, peer bigint")
+    distinct = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("rows")), "near_vectors")
+    found = vectors.sparkSession.createDataFrame([], "id bigint, links bigint, peer bigint")
+    lengths = distinct.groupBy(F.length("vector").alias("bytes")).count().where("count > 1").orderBy("bytes")
+    for bytes_each, total in lengths.collect():
+        alike = distinct.where(F.length("vector") == bytes_each)
+        seen = bounded_sample(alike.select("first", "vector"), "first", sample).collect()
+        spaces = Subspaces(unit(np.array([np.frombuffer(r["vector"]) for r in seen])), cosine, int(min(_RANGES, total // _CHUNK + 1)))
+        found = found.unionByName(saved(_joined(alike, spaces, cosine), "near_vectors"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
     links = saved(found.groupBy("id").agg(F.sum("links").alias("links")), "near_vectors")
     out = (
