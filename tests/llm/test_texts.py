@@ -76,7 +76,7 @@ def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     write_archives(pages, f"{tmp_path}/streams", partial(saved, job="archives"))
     index = normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/records").toPandas()
-    found = {int(r["record_id"]): r for r in read_archives(spark, f"{tmp_path}/records/*.warc.gz").collect()}
+    found = {int(r["record_id"]): r for r in read_archives(spark, f"{tmp_path}/records").collect()}
     for page, _, html in rows:
         raw = (html or "").encode()
         source = max(p for p, _, other in rows if (other or "") == (html or ""))
@@ -94,6 +94,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert [f["warc-record-id"] for f, _, _ in records_of(member.split(b"\r\n\r\n"))] == [f"<urn:page:{row.record_id}>"]
 
 
+def test_archives_of_no_pages_are_empty(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    write_archives(pages, f"{tmp_path}/streams", partial(saved, job="archives"))
+    assert normalise_archives(spark, f"{tmp_path}/streams", f"{tmp_path}/records").collect() == []
+    assert read_archives(spark, f"{tmp_path}/records").collect() == []
+
+
 def test_pages_are_laid_out():
     html = "<title>no</title><p>Two <b>words<p>next<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>N<tr><td>pie<td>3</table><div hidden>no</div>end"
     assert page_text(html) == "Two words\n\nnext\n\n- a\n- b\n  1. c\n\nName  N\npie   3\n\nend"

@@ -99,8 +99,8 @@ def records_of(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes,
         yield fields, head, block.getvalue()[:need]
 
 
-def _streams(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.option("lineSep", BREAK).text(path)
+def _streams(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    lines = spark.read.option("lineSep", BREAK).option("pathGlobFilter", names).text(path)
     return lines.select(F.col("_metadata.file_name").alias("file"), F.col("value").cast("binary").alias("value"))
 
 
@@ -124,6 +124,14 @@ def _id(field: str | None) -> str | None:
     return field.strip("<>").removeprefix("urn:page:") if field else None
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store in which Spark looks for it, as Arrow writes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    whole = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toUri()
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(whole.getScheme(), whole.getScheme())
+    return f"{scheme}://{whole.getRawAuthority() or ''}{whole.getPath()}"
+
+
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite the archives under ``source`` to ``target`` with a gzip member per record.
 
@@ -131,9 +139,9 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     the same rows are returned. Files appear under their name only when complete, and
     a repeated task writes the same bytes again.
     """
-    if "://" not in target and not target.startswith("file:"):
-        target = f"file://{target}"
-    target = target.replace("file:/", "file:///", 1) if target.startswith("file:/") and not target.startswith("file://") else target
+    target = _qualified(spark, target)
+    store, folder = fs.FileSystem.from_uri(target)
+    store.create_dir(folder, recursive=True)  # readers find it even if there is no archive
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(target)
@@ -184,7 +192,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
     schema = "record_id string, record_type string, refers_to string, url string, payload binary, stated_digest string, stated_bytes bigint"
-    return _streams(spark, path).mapInArrow(read, schema).select(
+    return _streams(spark, path, "*.gz").mapInArrow(read, schema).select(
         "record_id", "record_type", "refers_to", "url", "payload",
         F.coalesce(payload_digest(F.col("payload")), "stated_digest").alias("payload_digest"),
         F.coalesce(F.octet_length("payload").cast("bigint"), "stated_bytes").alias("payload_bytes"),

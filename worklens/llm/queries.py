@@ -44,7 +44,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     archives.write_archives(pages, f"{run}/streams", partial(saved, job="archives"))
     archives.normalise_archives(spark, f"{run}/streams", f"{run}/records").write.parquet(f"{run}/index")
-    read = archives.read_archives(spark, f"{run}/records/*.warc.gz")
+    read = archives.read_archives(spark, f"{run}/records")
     number = {c: F.expr(f"try_cast({c} AS {kind.simpleString()})") for c in ("record_id", "refers_to")}
     return read.select(
         number["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", number["refers_to"].alias("refers_to")
