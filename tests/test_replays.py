@@ -7,10 +7,10 @@ import random
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from worklens.operators import lockouts, login_route, ratelimits
-from worklens.operators.replay import segment_at_resets
+from worklens.operators import lockouts, lockstates, login_route, ratelimits
 from worklens.plans import jobs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -217,14 +217,31 @@ def test_hot_address_is_split_and_still_exact(spark):
     got = {r.seq: (r.ip, r.window_start_ms, r.hits, r.throttled) for r in ratelimits.request_rate_limits(df.dropDuplicates(["seq"])).collect()}
     pdf = pd.DataFrame(rows, columns=["seq", "ts_ms", "ip", "url"]).drop_duplicates("seq").assign(ok=False)
     assert got == brute_windows(pdf, 60000, 200, refund=False)
-    segments = (
-        segment_at_resets(df.dropDuplicates(["seq"]), "ip", gap_ms=60000)
-        .filter("ip = '203.0.113.7'")
-        .select("_segment")
-        .distinct()
-        .count()
-    )
-    assert segments == 40
+
+
+@pytest.mark.parametrize("wait_ms, right, unlocks", [(20_000, 0, 0), (90_000, 0.1, 0.02), (400_000, 0.3, 0.01)])
+def test_busy_account_is_split_by_the_hour_and_still_exact(spark, monkeypatch, wait_ms, right, unlocks):
+    monkeypatch.setattr(lockstates, "SPLIT_ABOVE", 200)
+    # made-up log: one account without quiet gaps, with ties in time, repeated rows and locks stored beforehand
+    rng = random.Random(wait_ms)
+    rows, t = [], 0
+    for seq in range(3000):
+        t += rng.choice([0, rng.randrange(wait_ms)])
+        kind = "unlock" if rng.random() < unlocks else "login"
+        user = 1 if rng.random() < 0.9 else rng.randrange(2, 6)
+        rows.append((seq, t, f"u{user}@example.com", kind, None if kind == "unlock" else rng.random() < right))
+    schema = "seq long, ts_ms long, email string, kind string, password_ok boolean"
+    users = pd.DataFrame({"id": range(1, 6), "email": [f"u{k}@example.com" for k in range(1, 6)]})
+    seeds = {1: (0, t // 3), 2: (2, None), 3: (7, t // 2), 4: (1, 1000)}
+    table = spark.createDataFrame(rows + rows[::50], schema)
+    stored = spark.createDataFrame([(k, *v) for k, v in seeds.items()], "user_id long, _seed_failures long, _seed_lock long")
+    expect, _ = brute_lockouts(pd.DataFrame(rows, columns=table.columns).astype({"password_ok": object}), users, seeds)
+    got = lockouts.replay_lockouts(table, spark.createDataFrame(users), stored).collect()
+    ready = lockouts.resolve_accounts(table, spark.createDataFrame(users)).join(stored, "user_id").withColumn("_ok", F.coalesce("password_ok", F.lit(False)))
+    stretches = lockstates.with_states(ready).filter("user_id = 1").select("_segment").distinct().count()
+    assert stretches == len({t // 3_600_000 for _, t, email, *_ in rows if email == "u1@example.com"}) > 1
+    assert {r.seq: (r.user_id, r.outcome, r.attempts, r.locked_until_ms, r.attempts_left, r.minutes_left) for r in got} == expect
+    assert len(got) == len(rows)
 
 
 def test_lockout_rules_on_made_up_rows(spark):

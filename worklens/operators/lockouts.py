@@ -14,9 +14,8 @@ Attempts whose e-mail is malformed, or matches no stored account, are
 labelled ``malformed`` / ``unknown_user`` and change no state.
 
 Accounts are matched by the canonical form of the typed address equal to
-the stored address. The replay runs on ``worklens.operators.replay`` and
-cuts an account's history at unlocks and at successes after a quiet gap of
-at least the lock length, which no earlier row can influence.
+the stored address. The replay runs on ``worklens.operators.replay``, each hour
+of a busy account by itself from the state that ``worklens.operators.lockstates`` finds for it.
 """
 
 from __future__ import annotations
@@ -32,10 +31,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from worklens.functions.emails import login_email
 from worklens.functions.times import day_text, from_epoch_ms
-from worklens.operators.replay import groups_in_order, ordered_replay, segment_at_resets
-
-MAX_FAILURES = 3
-LOCK_MS = 5 * 60_000
+from worklens.operators.lockstates import LOCK_MS, MAX_FAILURES, with_states
+from worklens.operators.replay import groups_in_order, ordered_replay
 
 REPLAY_LABELS = StructType(
     [
@@ -65,15 +62,13 @@ OUTCOME_NAMES = {
 def _lockout_run(batches: Iterator[pd.DataFrame], keep: tuple[str, ...] = ()) -> Iterator[pd.DataFrame]:
     """Labels the rows of each account in order; columns named in ``keep`` are passed on."""
     failures, lock = 0, None
-    cols = ["ts_ms", "kind", "_ok", "_seed_failures", "_seed_lock", "_segment"]
+    cols = ["ts_ms", "kind", "_ok", "_seed_failures", "_seed_lock"]
     for pdf, rows in groups_in_order(batches, "user_id", cols):
         out_outcome, out_attempts, out_lock, out_left, out_minutes = [], [], [], [], []
-        for new_group, t, kind, ok, seed_failures, seed_lock, segment in rows:
+        for new_group, t, kind, ok, seed_failures, seed_lock in rows:
             if new_group:
-                # only the first segment starts from the stored state; later
-                # segments start at a row that resets the state anyway
-                failures = int(seed_failures) if segment == 0 and seed_failures == seed_failures else 0
-                lock = int(seed_lock) if segment == 0 and seed_lock is not None and seed_lock == seed_lock else None
+                failures = int(seed_failures)
+                lock = int(seed_lock) if seed_lock is not None and seed_lock == seed_lock else None
             left = minutes = None
             if kind == "unlock":
                 outcome, failures, lock = "unlocked", 0, None
@@ -144,16 +139,8 @@ def replay_accounts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     ``rows`` has ``seq, ts_ms, user_id, kind, _ok, _seed_failures, _seed_lock``.
     """
-    segmented = segment_at_resets(
-        rows,
-        "user_id",
-        gap_ms=LOCK_MS,
-        resets_always=F.col("kind") == "unlock",
-        resets_after_gap=(F.col("kind") != "unlock") & F.col("_ok"),
-        not_before="_seed_lock",
-    )
     schema = StructType([*REPLAY_LABELS.fields, *(rows.schema[name] for name in keep)])
-    return ordered_replay(segmented, "user_id", partial(_lockout_run, keep=keep), schema)
+    return ordered_replay(with_states(rows), "user_id", partial(_lockout_run, keep=keep), schema)
 
 
 def replay_lockouts(logins: DataFrame, users: DataFrame, seeds: DataFrame | None = None) -> DataFrame:

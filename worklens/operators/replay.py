@@ -1,23 +1,12 @@
 """Ordered per-key replays of event logs that stay parallel on hot keys.
 
-A lockout counter or a rate-limit window is a state machine per key (an
-account, an address): each row's label depends on every earlier row of the
-key. Grouping a key's rows into one pandas frame would put a hot key (one
-gateway sending a third of the traffic) in one task and in memory at once.
-Instead:
-
-1. **Segments.** A key's rows are cut at *reset points*: rows whose new
-   state is the same whatever came before (a request after a quiet gap at
-   least as long as the window always opens a fresh window; an admin unlock
-   always clears a lockout). Candidate cuts are the first rows of fixed
-   time blocks; whether they reset is decided from a per-(key, block)
-   aggregate (first row, last time), which is small and bounded by the time
-   span. Segments of one key are independent and can run in different
-   tasks.
-2. **Ordered scan.** Rows are shuffled by (key, segment), sorted inside
-   each partition by (key, segment, time, seq), and streamed through
-   ``mapInPandas``: the state machine sees Arrow batches in order and
-   carries its state from one batch to the next, so memory is one batch.
+A lockout counter is a state machine per account: each row's label depends on
+every earlier row of the account. Grouping an account's rows into one pandas frame
+would put a hot one in one task and in memory at once. Instead its rows come in
+segments, each with the state that it starts from. Rows are shuffled by
+(key, segment), sorted inside each partition by (key, segment, time, seq), and
+streamed through ``mapInPandas``: the state machine sees Arrow batches in order and
+carries its state from one batch to the next, so memory is one batch.
 
 The per-row Python is only the transition function; Spark does the
 partitioning, the sort and the shuffle.
@@ -28,65 +17,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-HOUR_MS = 3_600_000
-
-
-def segment_at_resets(
-    rows: DataFrame,
-    key: str,
-    gap_ms: int,
-    resets_always: Column | None = None,
-    resets_after_gap: Column | None = None,
-    not_before: str | None = None,
-    ts: str = "ts_ms",
-    tiebreak: str = "seq",
-    block_ms: int = HOUR_MS,
-) -> DataFrame:
-    """Add ``_segment``, a per-key counter that grows at provable reset points.
-
-    The first row of a time block is a reset point when ``resets_always``
-    holds for it, or when ``resets_after_gap`` holds and it comes at least
-    ``gap_ms`` after the key's previous row (and not before the key's
-    ``not_before`` time, e.g. a stored lock). Rows of a key that hold no
-    reset point stay in one segment.
-    """
-    always = F.lit(False) if resets_always is None else F.coalesce(resets_always, F.lit(False))
-    after_gap = F.lit(True) if resets_after_gap is None else F.coalesce(resets_after_gap, F.lit(False))
-    tagged = rows.withColumns(
-        {"_block": F.floor(F.col(ts) / F.lit(block_ms)).cast("long"), "_always": always, "_after_gap": after_gap}
-    )
-    extra = [F.max(not_before).alias("_not_before")] if not_before else []
-    blocks = tagged.groupBy(key, "_block").agg(
-        F.min(
-            F.struct(
-                F.col(ts).alias("ts"),
-                F.col(tiebreak).alias("tb"),
-                F.col("_always").alias("always"),
-                F.col("_after_gap").alias("after_gap"),
-            )
-        ).alias("_first"),
-        F.max(ts).alias("_last"),
-        *extra,
-    )
-    # at most one row per key and block: bounded by the time span
-    w = Window.partitionBy(key).orderBy("_block")
-    prev_last = F.lag("_last").over(w)
-    first_ts = F.col("_first.ts")
-    gap_ok = F.col("_first.after_gap") & (first_ts - prev_last >= F.lit(gap_ms))
-    if not_before:
-        gap_ok = gap_ok & (F.col("_not_before").isNull() | (first_ts >= F.col("_not_before")))
-    reset = prev_last.isNotNull() & (F.col("_first.always") | gap_ok)
-    segments = blocks.select(
-        key,
-        "_block",
-        F.sum(reset.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_segment"),
-    )
-    return tagged.join(segments, [key, "_block"], "inner").drop("_always", "_after_gap", "_block")
-
 
 def ordered_replay(
     rows: DataFrame,
