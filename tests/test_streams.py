@@ -10,7 +10,10 @@ import pytest
 
 from tests.conftest import data_root
 from worklens.plans import jobs
+from worklens.sources import schemas
+from worklens.sources.snapshot import read_snapshot
 from worklens.streaming import jobs as streams
+from worklens.streaming import status_moves
 
 
 def _split_by_arrival(table: str, parts: int, source: str = "sf0.01") -> list[str]:
@@ -65,9 +68,36 @@ def test_stream_equals_batch_across_restart(spark, stream, batch, table, folder)
     _same(got, batch(spark, os.path.join(data_root(), folder)))
 
 
-def test_status_moves_equal_batch_apply(spark):
+def test_status_moves_equal_batch_apply(spark, monkeypatch):
+    monkeypatch.setattr(status_moves, "BUCKET_ROWS", 5000)
     got = _run_in_two_goes(spark, streams.task_status_stream, "task_changes", first=3)
     out = tempfile.mkdtemp(prefix="worklens-apply-")
     jobs.apply_changes(spark, os.path.join(data_root(), "sf0.01"), "task_changes", "set_status", out_dir=out)
     want = spark.read.parquet(f"{out}/tasks").select("id", "status")
     _same(got, want)
+
+
+def test_one_move_rewrites_one_bucket(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(status_moves, "BUCKET_ROWS", 300)
+    db = read_snapshot(spark, os.path.join(data_root(), "sf0.001"))
+    owned = db.tasks.join(db.projects.selectExpr("id AS project_id", "owner_id AS owner"), "project_id").join(db.users.selectExpr("id AS owner"), "owner")
+    task = owned.orderBy("id").first()
+
+    def move(seq, status):
+        # a made-up move by the project's owner
+        row = {"seq": seq, "op": "set_status", "actor_id": task["owner"], "id": task["id"], "status": status}
+        return spark.createDataFrame([tuple(row.get(f.name) for f in schemas.TASK_CHANGES)], schemas.TASK_CHANGES)
+
+    def status(moves):
+        return moves.tasks().filter(f"id = {task['id']}").first()["status"]
+
+    moves = status_moves.StatusMoves(spark, str(tmp_path), db)
+    moves.process(move(5, "done"), 0)
+    assert status(moves) == "done" and moves.tasks().count() == db.tasks.count()
+    restarted = status_moves.StatusMoves(spark, str(tmp_path), db)
+    for _ in range(2):  # the second time is a retry
+        restarted.process(move(9, "todo"), 1)
+    restarted.process(move(7, "in_progress"), 2)  # earlier than what the task shows
+    assert status(restarted) == "todo" and restarted.tasks().count() == db.tasks.count()
+    written = {batch: [n for n in os.listdir(tmp_path / "state" / batch / "tasks") if n.startswith("_bucket=")] for batch in ("stored", "0", "1")}
+    assert len(written["stored"]) > 1 and len(written["0"]) == 1 and written["0"] == written["1"]
