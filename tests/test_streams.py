@@ -68,6 +68,24 @@ def test_stream_equals_batch_across_restart(spark, stream, batch, table, folder)
     _same(got, batch(spark, os.path.join(data_root(), folder)))
 
 
+def _write_tables(spark, folder, **tables):
+    """Made-up rows, each table a folder of several files."""
+    for name, rows in tables.items():
+        schema = schemas.RAW[name]
+        whole = [tuple(row.get(f.name) for f in schema) for row in rows]
+        spark.createDataFrame(whole, schema).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+LOGINS = [{"seq": k, "ts_ms": k * 1000, "ip": "10.0.0.1", "kind": "login", "email": "a@example.com", "password_ok": False} for k in range(1, 8)]
+
+
+def test_lockout_stream_reads_a_table_of_several_files(spark, tmp_path):
+    user = {"id": 1, "name": "A", "email": "a@example.com", "role": "user", "created_at": "2024-01-01 00:00:00"}
+    _write_tables(spark, tmp_path, login_attempts=LOGINS, users=[user])
+    found = streams.account_lockouts_stream(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r["outcome"] for r in found] == ["invalid", "invalid", "locked_now"] + ["blocked"] * 4
+
+
 def test_status_moves_equal_batch_apply(spark, monkeypatch):
     monkeypatch.setattr(status_moves, "BUCKET_ROWS", 5000)
     got = _run_in_two_goes(spark, streams.task_status_stream, "task_changes", first=3)

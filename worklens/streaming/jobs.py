@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from worklens.operators import lockouts, ratelimits
-from worklens.session import new_run_dir, use_utc
+from worklens.session import list_dirs, new_run_dir, use_utc
 from worklens.sources import schemas
-from worklens.sources.snapshot import read_snapshot, read_users
+from worklens.sources.snapshot import read_snapshot, read_users, table_path
 from worklens.streaming.log_replay import LateLogReplay, run_available
 from worklens.streaming.status_moves import StatusMoves
 
@@ -41,11 +41,14 @@ WINDOW_CARRY = StructType(
 def _stream(
     spark: SparkSession, folder: str, table: str, source: str | None, schema: StructType, max_files: int | None
 ) -> DataFrame:
-    """The table as a file stream: every file of ``source``, or ``<table>.parquet`` in ``folder``."""
+    """The table as a file stream: every file of ``source``, or ``<table>.parquet`` in ``folder``, a file or a folder of files."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if source is None and f"{table}.parquet" in list_dirs(spark, folder):
+        source = table_path(folder, table)
     if source is None:
+        # A stream reads folders only, so a table in one file is picked out of its folder.
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(source or folder)
 
