@@ -86,6 +86,12 @@ def test_lockout_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert [r["outcome"] for r in found] == ["invalid", "invalid", "locked_now"] + ["blocked"] * 4
 
 
+def test_login_limit_stream_reads_a_table_of_several_files(spark, tmp_path):
+    _write_tables(spark, tmp_path, login_attempts=LOGINS)
+    found = streams.login_rate_limits_stream(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r["hits"], r["throttled"]) for r in found] == [(k, k > 5) for k in range(1, 8)]
+
+
 def test_status_moves_equal_batch_apply(spark, monkeypatch):
     monkeypatch.setattr(status_moves, "BUCKET_ROWS", 5000)
     got = _run_in_two_goes(spark, streams.task_status_stream, "task_changes", first=3)
