@@ -92,6 +92,12 @@ def test_login_limit_stream_reads_a_table_of_several_files(spark, tmp_path):
     assert [(r["hits"], r["throttled"]) for r in found] == [(k, k > 5) for k in range(1, 8)]
 
 
+def test_request_limit_stream_reads_a_table_of_several_files(spark, tmp_path):
+    _write_tables(spark, tmp_path, requests=[{"seq": k, "ts_ms": k * 100, "ip": "10.0.0.1", "url": "/api/tasks"} for k in range(1, 203)])
+    found = streams.request_rate_limits_stream(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r["hits"], r["throttled"]) for r in found] == [(k, k > 200) for k in range(1, 203)]
+
+
 def test_status_moves_equal_batch_apply(spark, monkeypatch):
     monkeypatch.setattr(status_moves, "BUCKET_ROWS", 5000)
     got = _run_in_two_goes(spark, streams.task_status_stream, "task_changes", first=3)
