@@ -126,6 +126,24 @@ def test_vectors_are_linked_at_every_length(spark):
     assert near_vectors(table.where("vec_id < 0")).collect() == []
 
 
+def test_vectors_are_not_shuffled_for_each_comparison(spark, monkeypatch):
+    from worklens.llm import near_vectors as module
+
+    plans, write = [], module.saved
+
+    def saved(df, job):
+        if df.columns == ["id", "links", "peer"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, job)
+
+    monkeypatch.setattr(module, "saved", saved)
+    monkeypatch.setattr(module, "_CHUNK", 10)
+    rows = [(k, [1.0, k / 1000]) for k in range(100)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(99, 0)}
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_shingles_of_a_line_begin_at_every_character(spark):
     texts = ["one two three", "short", "日本語😀 の長い行です", "a" * 40]
     runs = [{t[k : k + 9] for k in range(max(1, len(t) - 8))} for t in texts]

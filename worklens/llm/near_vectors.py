@@ -1,15 +1,14 @@
-"""Near-duplicate embeddings by an exact join in subspaces.
-
-Unit vectors with cosine c or more lie within a squared distance of 2 - 2c. They
-are rotated to their principal axes and split into a few blocks of coordinates,
-and each block gets a share of that distance in proportion to its variance. By the
-pigeonhole principle a linked pair keeps to the share in at least one block. So
-each block is joined by itself over ranges of its leading coordinate, the pairs
-found are confirmed with the full vectors in double precision, and a pair counts
-in the first block that finds it. Nothing is lost and nothing counts twice.
-
-Rotated coordinates are rounded to a grid on which float32 sums are exact, so all
-tasks agree on which block comes first; the shares allow for the rounding.
+"""Near-duplicate embeddings by an exact join of all vectors.
+
+Distinct vectors are gathered into chunks of some thousand, and every two chunks are
+compared as matrices. Most pairs are settled on short forms: a unit vector's coordinates
+on the first half of the principal axes, and the length of the rest. The product of two
+short forms is never below the cosine of their vectors, so only pairs whose product
+reaches the threshold are looked at again, with the full vectors in double precision.
+No link is lost.
+
+Chunks are read again for each part of the other side and never shuffled in pairs: the time
+grows with the square of the number of vectors, but the disk in use only with the number.
 """
 
 from __future__ import annotations
@@ -18,31 +17,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from worklens.llm.components import connected_components
-from worklens.llm.tables import bounded_sample, saved
+from worklens.llm.tables import saved
 
-BLOCKS = 4
-_GRID = 1024
-_CHUNK = 8192
-_RANGES = 256
-_TILE = 1024
+_CHUNK = 4096
+_CHUNK_BYTES = 2**24
+_TILE = 512
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    """Distinct usable vectors as bytes of doubles, with the smallest id and the number of their rows."""
+def _usable(vectors: DataFrame, kind: type) -> DataFrame:
+    """``vec_id`` and ``vector``, its parts as bytes of ``kind``; null where it cannot be compared."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value in batch.column(1).to_pylist():
-                x = np.array([np.nan] if value is None else value, np.float64)
-                rows.append(x.tobytes() if len(x) and np.isfinite(x).all() and x.any() else None)
+            lists = batch.column(1)
+            parts = lists.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(), dtype=np.int64)
+            starts = np.concatenate([[0], ends])[:-1]
+            odd, some = (np.concatenate([[0], np.cumsum(x)]) for x in (~np.isfinite(parts), parts != 0))
+            fine = (odd[ends] == odd[starts]) & (some[ends] > some[starts])
+            rows = [parts[a:b].tobytes() if ok else None for a, b, ok in zip(starts, ends, fine, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["vec_id", "vector"])
 
-    return vectors.select(F.col("vec_id").cast("bigint"), "embedding").mapInArrow(convert, "vec_id bigint, vector binary")
+    parts = F.col("embedding").cast("array<float>" if kind is np.float32 else "array<double>")
+    return vectors.select(F.col("vec_id").cast("bigint"), parts).mapInArrow(convert, "vec_id bigint, vector binary")
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -51,66 +54,40 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(1, keepdims=True))
 
 
-class Subspaces:
-    """The rotation, the blocks' columns, their distance shares and the ranges of their leading coordinates."""
-
-    def __init__(self, sample: np.ndarray, cosine: float, ranges: int):
-        values, axes = np.linalg.eigh(sample.T @ sample / max(len(sample), 1))
-        self.axes = axes[:, ::-1]
-        values = np.maximum(values[::-1], 0) + 1e-9
-        self.columns = [np.arange(k, len(values), BLOCKS) for k in range(min(BLOCKS, len(values)))]
-        shares = np.array([values[c].sum() for c in self.columns]) / values.sum()
-        # A coordinate moves by half a grid step at most on either side of a pair.
-        reach = [np.sqrt(s * (2 - 2 * cosine)) + np.sqrt(len(c)) / _GRID + 1e-9 for s, c in zip(shares, self.columns, strict=True)]
-        self.radius = np.ceil(np.array(reach) * _GRID)
-        placed = self.grid(sample)
-        cuts = np.linspace(0, 1, ranges + 1)[1:-1]
-        self.cuts = [np.unique(np.quantile(placed[:, c[0]], cuts)) for c in self.columns]
-
-    def grid(self, vectors: np.ndarray) -> np.ndarray:
-        return np.rint(vectors @ self.axes * _GRID).astype(np.int16)
+def leading_axes(sample: np.ndarray) -> np.ndarray:
+    """The first half of the principal axes of ``sample``, as columns."""
+    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
+    return axes[:, : (len(axes) + 1) // 2]
 
-    def reachable(self) -> list[tuple[int, int, int]]:
-        """(block, range, range at or after it) wherever the two come within the block's radius."""
-        found = []
-        for block, cuts in enumerate(self.cuts):
-            low, high = np.append(-np.inf, cuts), np.append(cuts, np.inf)
-            found += [(block, a, b) for a in range(len(low)) for b in range(a, len(low)) if a == b or low[b] - high[a] <= self.radius[block]]
-        return found
 
+def short_forms(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Coordinates on ``axes`` and the length of what they leave out."""
+    led = units @ axes
+    rest = np.sqrt(np.maximum(1 - (led**2).sum(1), 0))
+    return np.column_stack([led, rest]).astype(np.float32)
 
-def near_by(a: np.ndarray, b: np.ndarray, radius: float) -> np.ndarray:
-    """Which rows of ``a`` and ``b`` (grid coordinates as float32) lie within ``radius``; exact."""
-    cross = a @ b.T
-    cross *= -2
-    cross += (a * a).sum(1)[:, None]
-    cross += (b * b).sum(1)
-    return cross <= radius * radius
 
-
-def join_chunks(spaces: Subspaces, block: int, cosine: float, left: tuple, right: tuple, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Links between two chunks (grid, vectors, rows each): their number by member, and a label by component.
+def join_chunks(cosine: float, left: tuple, right: tuple, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Links between two chunks (short forms, unit vectors, rows each): their number by member, and a label by component.
 
     Members of ``right`` follow those of ``left``; a label is a member's place.
     """
-    (grid_a, unit_a, rows_a), (grid_b, unit_b, rows_b) = left, right
-    n = len(grid_a)
-    links = np.zeros(n + len(grid_b), np.int64)
-    label = np.arange(n + len(grid_b))
+    (short_a, unit_a, rows_a), (short_b, unit_b, rows_b) = left, right
+    n = len(unit_a)
+    links = np.zeros(n + len(unit_b), np.int64)
+    label = np.arange(n + len(unit_b))
     if same:
         label[n:] = label[:n]
-    part_b = [grid_b[:, c].astype(np.float32) for c in spaces.columns[: block + 1]]
+    # Sums of float32 products are off by less than this.
+    least_product = np.float32(cosine - 1e-5 - 1e-6 * unit_a.shape[1])
     for first in range(0, n, _TILE):
-        part_a = [grid_a[first : first + _TILE, c].astype(np.float32) for c in spaces.columns[: block + 1]]
-        close = near_by(part_a[block], part_b[block], spaces.radius[block])
+        close = short_a[first : first + _TILE] @ short_b.T >= least_product
         if same:
-            close &= np.arange(len(grid_b)) > np.arange(first, first + len(close))[:, None]
+            close &= np.arange(len(unit_b)) > np.arange(first, first + len(close))[:, None]
         i, j = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
         if not len(i):
             continue
         linked = close[np.ix_(i, j)] & (unit_a[first + i] @ unit_b[j].T >= cosine)
-        for k in range(block):
-            linked &= ~near_by(part_a[k][i], part_b[k][j], spaces.radius[k])
         links[first + i] += linked @ rows_b[j]
         links[n + j] += rows_a[first + i] @ linked
         x, y = np.nonzero(linked)
@@ -134,23 +111,29 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample: int = 8192) ->
     Rows are linked from ``cosine`` on. Null and zero vectors and those with null or
     non-finite parts stay alone. Vectors of different lengths have no cosine and are
     never linked; those of each length are joined by themselves.
-    Equal vectors are joined once and count as many times as they occur. The axes and
-    ranges are fitted to ``sample`` vectors of a length at most; they affect speed only.
+    Equal vectors are joined once and count as many times as they occur. The axes
+    are fitted to about ``sample`` vectors of a length at most; they affect speed only.
     """
-    read = saved(_usable(vectors), "near_vectors")
-    usable = read.where("vector IS NOT NULL AND vec_id IS NOT NULL")
-    distinct = saved(usable.groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("rows")), "near_vectors")
+    embedding = vectors.schema["embedding"].dataType
+    kind = np.float32 if isinstance(embedding, ArrayType) and isinstance(embedding.elementType, FloatType) else np.float64
+    usable = _usable(vectors, kind)
+    # Rows are grouped and joined by a digest of their vector; the vectors themselves are moved once.
+    read = saved(usable.select("vec_id", F.unhex(F.sha2("vector", 256)).alias("digest"), F.length("vector").alias("bytes")), "near_vectors")
+    groups = read.where("digest IS NOT NULL AND vec_id IS NOT NULL").groupBy("digest")
+    groups = saved(groups.agg(F.min("vec_id").alias("first"), F.count("*").alias("rows"), F.max("bytes").alias("bytes")), "near_vectors")
+    total, size = groups.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    chunks = saved(_chunks(usable, max(total // _CHUNK, size // _CHUNK_BYTES) + 1), "near_vectors")
     found = vectors.sparkSession.createDataFrame([], "id bigint, links bigint, peer bigint")
-    lengths = distinct.groupBy(F.length("vector").alias("bytes")).count().where("count > 1").orderBy("bytes")
-    for bytes_each, total in lengths.collect():
-        alike = distinct.where(F.length("vector") == bytes_each)
-        seen = bounded_sample(alike.select("first", "vector"), "first", sample).collect()
-        spaces = Subspaces(unit(np.array([np.frombuffer(r["vector"]) for r in seen])), cosine, int(min(_RANGES, total // _CHUNK + 1)))
-        found = found.unionByName(saved(_joined(alike, spaces, cosine), "near_vectors"))
+    lengths = chunks.groupBy("bytes").agg(F.count("*").alias("chunks"), F.sum("size").alias("members")).where("members > 1").orderBy("bytes")
+    for bytes_each, count, _ in lengths.collect():
+        alike = chunks.where(F.col("bytes") == bytes_each)
+        seen = alike.limit(sample).select(F.substring("vectors", 1, bytes_each * max(1, sample // count))).collect()
+        axes = leading_axes(unit(np.frombuffer(b"".join(r[0] for r in seen), kind).reshape(-1, bytes_each // kind().itemsize).astype(np.float64)))
+        found = found.unionByName(saved(_joined(alike, axes, kind, cosine), "near_vectors"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("peer").alias("b")))
     links = saved(found.groupBy("id").agg(F.sum("links").alias("links")), "near_vectors")
     out = (
-        read.join(distinct, "vector", "left")
+        read.join(groups.drop("bytes"), "digest", "left")
         .join(links.withColumnRenamed("id", "first"), "first", "left")
         .join(parts.withColumnRenamed("id", "first"), "first", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.coalesce(F.col("rows") - 1, F.lit(0)))
@@ -159,63 +142,53 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample: int = 8192) ->
     return out.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def _joined(distinct: DataFrame, spaces: Subspaces, cosine: float) -> DataFrame:
-    """Links by vector id, with an id from the same component, for each pair of chunks."""
-    spark = distinct.sparkSession
+def _chunks(usable: DataFrame, parts: int) -> DataFrame:
+    """Distinct vectors of one length together: ``chunk, bytes`` (of a vector)``, size, ids, rows, vectors``."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple]] = {}
+
+        def chunk(length: int) -> pa.RecordBatch:
+            vectors, ids, rows = zip(*held.pop(length), strict=True)
+            made = [[length], [len(ids)], [np.array(ids, np.int64).tobytes()], [np.array(rows, np.int64).tobytes()], [b"".join(vectors)]]
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(made, kinds, strict=True)], ["bytes", "size", "ids", "rows", "vectors"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            grid = spaces.grid(unit(np.array([np.frombuffer(v.as_py()) for v in batch.column(0)])))
-            for block, columns in enumerate(spaces.columns):
-                where = np.searchsorted(spaces.cuts[block], grid[:, columns[0]], side="left")
-                made = [np.full(len(grid), block, np.int32), where.astype(np.int32)]
-                rows = pa.array([g.tobytes() for g in grid], pa.binary())
-                yield pa.RecordBatch.from_arrays([*map(pa.array, made), *batch.columns, rows], ["block", "range", *batch.schema.names, "grid"])
-
-    def gather(key, table):
-        grid, vector = (b"".join(table.column(c).to_pylist()) for c in ("grid", "vector"))
-        ids, rows = (table.column(c).to_numpy().tobytes() for c in ("first", "rows"))
-        return pa.table([*(pa.array([k.as_py()], pa.int32()) for k in key), *(pa.array([x], pa.binary()) for x in (ids, rows, grid, vector))], names)
-
-    names = ["block", "range", "part", "ids", "rows", "grid", "vectors"]
-    placed = saved(
-        distinct.select("vector", "first", "rows").mapInArrow(place, "block int, range int, vector binary, first bigint, rows bigint, grid binary"),
-        "near_vectors",
-    )
-    # A range that many nearly equal vectors share is dealt out to parts of bounded size.
-    sizes = saved(placed.groupBy("block", "range").agg(F.ceil(F.count("*") / _CHUNK).alias("parts")), "near_vectors")
-    dealt = placed.join(sizes, ["block", "range"]).withColumn("part", F.pmod(F.xxhash64("first"), "parts").cast("int")).drop("parts")
-    chunks = saved(
-        dealt.groupBy("block", "range", "part").applyInArrow(gather, "block int, range int, part int, ids binary, rows binary, grid binary, vectors binary"),
-        "near_vectors",
-    )
-    reach = spark.createDataFrame(spaces.reachable(), "block int, range int, other int")
-    left, right = (chunks.select("block", "range", "part", F.struct(*names[3:]).alias(side)) for side in ("a", "b"))
-    pairs = (
-        left.withColumnRenamed("part", "a_part").join(reach, ["block", "range"])
-        .join(right.select("block", F.col("range").alias("other"), F.col("part").alias("b_part"), "b"), ["block", "other"])
-        .where("range < other OR a_part <= b_part")
-        .withColumn("same", F.expr("range = other AND a_part = b_part"))
-        .select("block", "same", "a", "b")
-    )
-    count = chunks.groupBy("block").count().agg(F.sum(F.expr("count * (count + 1) / 2"))).first()[0]
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                length = len(row[0])
+                held.setdefault(length, []).append(row)
+                if len(held[length]) >= min(2 * _CHUNK, max(1, 2 * _CHUNK_BYTES // length)):
+                    yield chunk(length)
+        for length in list(held):
+            yield chunk(length)
+
+    distinct = usable.where("vector IS NOT NULL AND vec_id IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("rows"))
+    made = distinct.coalesce(parts).mapInArrow(gather, "bytes int, size bigint, ids binary, rows binary, vectors binary")
+    return made.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _joined(chunks: DataFrame, axes: np.ndarray, kind: type, cosine: float) -> DataFrame:
+    """Links by vector id, with an id from the same component, for each pair of chunks."""
+    left, right = (chunks.select(F.col("chunk").alias(f"{side}_chunk"), F.struct("ids", "rows", "vectors").alias(side)) for side in "ab")
+    # Each two chunks meet once, in an order drawn by lot so that all tasks get their share.
+    lot = F.xxhash64(F.least("a_chunk", "b_chunk"), F.greatest("a_chunk", "b_chunk")) > 0
+    same = F.col("a_chunk") == F.col("b_chunk")
+    pairs = left.join(right.hint("shuffle_replicate_nl"), same | ((F.col("a_chunk") < F.col("b_chunk")) == lot) & ~same)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(spaces.axes)
         for batch in batches:
             for k in range(len(batch)):
                 sides, ids = [], []
-                for side in (batch.column(2)[k].as_py(), batch.column(3)[k].as_py()):
+                for column in (1, 2):
+                    side = batch.column(column)[k].as_py()
                     ids.append(np.frombuffer(side["ids"], np.int64))
-                    grid = np.frombuffer(side["grid"], np.int16).reshape(-1, width)
-                    sides.append((grid, unit(np.frombuffer(side["vectors"]).reshape(-1, width)), np.frombuffer(side["rows"], np.int64)))
-                links, label = join_chunks(spaces, batch.column(0)[k].as_py(), cosine, *sides, batch.column(1)[k].as_py())
+                    units = unit(np.frombuffer(side["vectors"], kind).reshape(-1, len(axes)).astype(np.float64))
+                    sides.append((short_forms(units, axes), units, np.frombuffer(side["rows"], np.int64)))
+                links, label = join_chunks(cosine, *sides, batch.column(0)[k].as_py())
                 both = np.concatenate(ids)
                 own = np.flatnonzero(links)
                 made = [both[own], links[own], both[label[own]]]
                 yield pa.RecordBatch.from_arrays([pa.array(m, pa.int64()) for m in made], ["id", "links", "peer"])
 
-    # Each row holds two chunks, so rows are spread until a task has only a few.
-    return pairs.repartition(int(max(1, min(count, 10_000)))).mapInArrow(join, "id bigint, links bigint, peer bigint")
+    return pairs.select(same.alias("same"), "a", "b").mapInArrow(join, "id bigint, links bigint, peer bigint")
