@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import WORDS, documents
 from worklens.llm import passages
 from worklens.llm.components import connected_components
-from worklens.llm.line_dedup import remove_repeated_lines, shingle_hashes
+from worklens.llm.line_dedup import line_bands, remove_repeated_lines, shingle_hashes
 from worklens.llm.near_documents import near_duplicates
 from worklens.llm.near_vectors import near_vectors
 from worklens.llm.passages import duplicate_spans, passage_digests, texts_without_repeats
@@ -152,6 +152,20 @@ def test_shingles_of_a_line_begin_at_every_character(spark):
     assert lines.where(shingle_hashes("line") == expected).count() == len(texts)
 
 
+def test_near_lines_share_a_band(spark):
+    # 200 lines of 120 to 430 letters, each with a copy that has another letter in the middle or two more at the end.
+    letters = random.Random(1)
+    lines = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=120 + k * 31 % 311)) for k in range(200)]
+    near = [t[: len(t) // 2] + "#" + t[len(t) // 2 + 1 :] if k % 2 else t + "##" for k, t in enumerate(lines)]
+    rows = [(k, t) for k, t in enumerate(lines)] + [(1000 + k, t) for k, t in enumerate(near)] + [(0, lines[0])]
+    frame = line_bands(spark.createDataFrame(rows, "id bigint, line string"))
+    assert "lambdafunction" not in frame._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["id"]: r for r in frame.collect()}
+    assert len(found) == 400 and {k for k, r in found.items() if r["copies"] != 1} == {0}
+    assert all(set(found[k]["bands"]) & set(found[1000 + k]["bands"]) for k in range(200))
+    assert len({band for k in range(200) for band in found[k]["bands"]}) > 1700
+
+
 def test_lines_that_only_begin_alike_both_stay(spark):
     # Made up for the test: unspaced lines, addresses and dates with the same first nine characters.
     pairs = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.tables import saved
@@ -42,13 +42,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int, items_of: Callable
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("items").alias(f"{side}_set")), side)
 
-    def alike(pair: Column) -> Column:
-        both, each = F.size(F.array_intersect(pair.a, pair.b)).cast("bigint"), F.size(pair.a) + F.size(pair.b)
-        return 100 * both >= percent * (each - both)
-
-    # As an element of an array each pair's sets are made once, however often they are used.
-    made = F.struct(items_of(F.col("a_set")).alias("a"), items_of(F.col("b_set")).alias("b"))
-    return pairs.where(F.exists(F.array(made), alike)).select("a", "b")
+    # Written as a column and filtered afterwards: a filter here would be moved below and make the sets again for each use.
+    made = pairs.select("a", "b", items_of(F.col("a_set")).alias("a_items"), items_of(F.col("b_set")).alias("b_items"))
+    sizes = made.select("a", "b", F.size("a_items").alias("a_size"), F.size("b_items").alias("b_size"), F.size(F.array_except("a_items", "b_items")).alias("own"))
+    both = (F.col("a_size") - F.col("own")).cast("bigint")
+    alike = 100 * both >= percent * (F.col("b_size") + F.col("own"))
+    return saved(sizes.select("a", "b", alike.alias("alike")), "buckets").where("alike").select("a", "b")
 
 
 def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int, items_of: Callable[[Column], Column]) -> DataFrame:
@@ -62,9 +61,9 @@ def _pairs_by_rare_items(rows: DataFrame, sets: DataFrame, percent: int, items_o
     whole = sets.join(rows, "id").select("id", "part", items_of(F.col("items")).alias("items"))
     items = whole.select("id", "part", F.size("items").alias("size"), F.explode("items").alias("item"))
     common = saved(items.groupBy("item").agg(F.count("*").alias("uses")).where("uses > 1"), "buckets")
-    ranked = items.join(common, "item").groupBy("id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("shared"))
-    places = ranked.select("id", "part", "size", F.posexplode("shared").alias("place", "at"), (F.col("size") - F.size("shared")).alias("alone"))
-    places = places.select("id", "part", "size", "at.item", (F.col("size") - F.col("alone") - F.col("place")).alias("left"))
+    # How many shared items a set has from this one on.
+    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), F.desc("item")))
+    places = items.join(common, "item").select("id", "part", "size", "item", rest.alias("left"))
     places = saved(places.where(f"100 * left >= {percent} * size"), "buckets")
     left, right = (places.select("item", *(F.col(c).alias(f"{n}_{c}") for c in ("id", "part", "size", "left"))) for n in "ab")
     enough = f"{100 + percent} * least(a_left, b_left) >= {percent} * (a_size + b_size)"
@@ -78,9 +77,9 @@ def linked_components(
     """Components of the links among ids that share a ``bucket``.
 
     ``members`` has distinct rows (bucket, id, size), where ``size`` is that of the
-    id's set, and ``sets`` the whole sets (id, items); ``items_of`` makes the array of a set
-    from ``items`` where that is a shorter form, such as a text. Ids are linked when their sets
-    are similar by ``percent`` / 100 or more. First each id is compared with the hub of each of its
+    id's set, or 1 for all where that is not known yet, and ``sets`` the whole sets
+    (id, items); ``items_of`` makes the array of a set from ``items`` where that is a
+    shorter form, such as a text. Ids are linked when their sets are similar by ``percent`` / 100 or more. First each id is compared with the hub of each of its
     buckets: the member that shares buckets with the most others, such as the text
     that copies were made from. Where a bucket then still holds several components, its
     members are compared with those they share rare items with. So a large group of copies
@@ -98,7 +97,7 @@ def linked_components(
     stars = shared.select("bucket", F.col("id").alias("b"), F.col("size").alias("b_size")).join(hubs, "bucket")
     stars = stars.where("a != b").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     stars = saved(stars, "buckets")
-    links = saved(_similar(stars, sets, percent, items_of), "buckets")
+    links = _similar(stars, sets, percent, items_of)
     parts = connected_components(links)
     # The pair of a bucket of two was the hub's.
     placed = shared.where("members > 2").join(parts, "id", "left").select("bucket", "id", "size", "members", F.coalesce("component", "id").alias("part"))

@@ -2,9 +2,9 @@
 
 A line is the set of its character shingles: every run of nine characters, or the
 whole line if it is shorter. Its MinHash signature comes from one hash of each
-shingle: the hashes stand in order on a circle, and a band is the few that follow a
-fixed point. Lines that share a band are compared on their whole sets, and those from
-a similarity of 0.8 on are joined to components, of which the earliest line stays.
+shingle: the least in each of several orders, a few of which make a band. Lines that
+share a band are compared on their whole sets, and those from a similarity of 0.8 on
+are joined to components, of which the earliest line stays.
 
 Everything is a DataFrame expression; line texts never leave their document except
 for candidates.
@@ -12,22 +12,22 @@ for candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.components import linked_components
 from worklens.llm.tables import saved
 
-#: Bands of a line. Two lines with similarity 0.8 share one with probability 0.998 or more.
-BANDS = 12
-#: Hashes in a band of short and of long lines. Lines of 13 to 19 shingles take both kinds,
-#: since a similar line may lie on the other side of the border.
-SHORT, LONG = 2, 4
+#: Bands of a line and least hashes in each. Two lines with similarity 0.8 share a band with probability 0.998.
+BANDS, VALUES = 9, 3
 #: Characters in a shingle, and bytes of a character in UTF-32, where each has its place without a search.
 SHINGLE, CHARACTER = 9, 4
+#: Shingles hashed in one row before the rows of a line are put together.
+TOGETHER = 8
 #: Members of a bucket up to which all its pairs are compared.
 DIRECT = 16
-_POINTS = [-(2**63) + k * (2**64 // BANDS) for k in range(BANDS)]
+#: Each point puts all hashes in another order: that of their exclusive or with it.
+_POINTS = [-(2**63) + k * (2**64 // (BANDS * VALUES)) for k in range(BANDS * VALUES)]
 
 
 def shingle_hashes(line: Column | str) -> Column:
@@ -42,21 +42,23 @@ def shingle_hashes(line: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.get(F.transform(F.array(F.encode(line, "UTF-32")), hashes), F.lit(0))))
 
 
-def _runs(hashes: str):
-    """For each band the hashes of a sorted list that follow the band's point, from the start again after the last."""
-    marked = F.sort_array(F.concat(hashes, F.array(*map(F.lit, _POINTS))))
-    circle = F.concat(hashes, F.slice(hashes, 1, LONG))
-    return F.array(*(F.slice(circle, (F.array_position(marked, point) - k).cast("int"), LONG) for k, point in enumerate(_POINTS)))
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``id``, ``copies`` and the keys of its ``bands`` for each distinct line in ``lines`` (id, line).
 
-
-def _bands(runs: str, size: str):
-    """Keys of the bands that a line of ``size`` shingles takes part in."""
-
-    def keys(length: int):
-        return F.transform(runs, lambda run, band: F.xxhash64(F.lit(length), band, F.slice(run, 1, length)))
-
-    short, long = F.col(size) < 20, F.col(size) > 12
-    return F.when(short & long, F.concat(keys(SHORT), keys(LONG))).when(short, keys(SHORT)).otherwise(keys(LONG))
+    Shingles are rows here, a few in each, so that they are hashed in compiled code. In
+    UTF-16 a shingle takes half the bytes; equal shingles are equal in either form.
+    """
+    width, unit = SHINGLE * 2, 2
+    coded = lines.select("id", F.encode("line", "UTF-16BE").alias("coded"))
+    coded = coded.withColumn("last", F.greatest(F.length("coded") - width + 1, F.lit(1)))
+    rows = coded.select("*", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(TOGETHER * unit))).alias("start"))
+    starts = [F.least(F.col("start") + k * unit, F.col("last")) for k in range(TOGETHER)]
+    names = [f"hash{k}" for k in range(TOGETHER)]
+    hashes = [F.xxhash64(F.substring(F.col("coded"), start, F.lit(width))).alias(name) for name, start in zip(names, starts, strict=True)]
+    least = [F.min(F.least(*(F.col(name).bitwiseXOR(F.lit(point)) for name in names))).alias(f"least{k}") for k, point in enumerate(_POINTS)]
+    found = rows.select("id", (F.col("start") == 1).cast("bigint").alias("begins"), *hashes).groupBy("id").agg(F.sum("begins").alias("copies"), *least)
+    keys = [F.xxhash64(F.lit(band), *(f"least{band * VALUES + k}" for k in range(VALUES))) for band in range(BANDS)]
+    return found.select("id", "copies", F.array(*keys).alias("bands"))
 
 
 def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -66,26 +68,26 @@ def line_decisions(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where(F.col("line").rlike(r"\S"))
         .select("doc_id", "version", "place", "line", F.xxhash64("line").alias("id"))
     )
-    lines = lines.withColumn("hashes", shingle_hashes("line")).withColumn("size", F.size("hashes")).withColumn("runs", _runs("hashes"))
-    lines = saved(lines.select("doc_id", "version", "place", "id", "size", _bands("runs", "size").alias("bands")), "lines")
+    distinct = saved(line_bands(lines.select("id", "line")), "lines")
+    lines = saved(lines.drop("line"), "lines")
 
-    where = F.struct("doc_id", "version", "place")
-    distinct = lines.groupBy("id").agg(F.min_by("bands", where).alias("bands"), F.min("size").alias("size"), F.min(where).alias("first"), F.count("*").alias("copies"))
-    distinct = saved(distinct, "lines")
-    members = distinct.select(F.explode(F.array_distinct("bands")).alias("bucket"), "id", "size")
-    buckets = saved(members.groupBy("bucket").count().where("count > 1").select("bucket"), "lines")
-    members = saved(members.join(buckets, "bucket"), "lines")
+    members = distinct.select(F.explode("bands").alias("bucket"), "id")
+    members = members.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1")
+    members = saved(members.select("bucket", "id", F.lit(1).alias("size")), "lines")
 
-    wanted = saved(distinct.join(members.select("id").distinct(), "id", "left_semi").select("id", "first.*"), "lines")
+    where = F.struct("doc_id", "version", "place")
+    wanted = saved(lines.join(members.select("id").distinct(), "id").groupBy("id").agg(F.min(where).alias("first")).select("id", "first.*"), "lines")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
     places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "id")).alias("found"))
     found = texts.join(places, ["doc_id", "version"]).select("lines", F.explode("found").alias("at"))
     sets = found.select("at.id", F.get("lines", F.col("at.place")).alias("items")).dropDuplicates(["id"])
     parts = linked_components(members, saved(sets, "lines"), percent, shingle_hashes, direct=DIRECT)
-    repeated = distinct.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id"))
-    kept = repeated.groupBy("part").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
-    repeated = saved(repeated.select("id", "part").join(saved(kept, "lines"), "part").select("id", "kept"), "lines")
-    gone = lines.select("doc_id", "version", "place", "id").join(repeated, "id").where(F.struct("doc_id", "version", "place") != F.col("kept"))
+
+    repeated = distinct.select("id", "copies").join(parts, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    repeated = saved(repeated.select("id", F.coalesce("component", "id").alias("part")), "lines")
+    copies = saved(lines.join(repeated, "id").select("part", where.alias("at")), "lines")
+    kept = saved(copies.groupBy("part").agg(F.min("at").alias("kept")), "lines")
+    gone = copies.join(kept, "part").where("at != kept").select("at.*")
     return saved(gone.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places")), "lines")
 
 
